@@ -243,15 +243,9 @@ def return_reversals(
 # --------------------------------------------------------------------------
 
 
-def daily_product_sales(src: Sources, start: DateLike, end: DateLike) -> DataFrame:
-    """Flagship fact per day x store x SKU x seller for [start, end].
-
-    Sale lines count on their invoice's sale day with the prorated net;
-    completed returns count on the return's day at their valued amount.
-    Back-office locations are left out.  Adds month and year keys, region,
-    product name and category, the seller's status that day, the unit cost
-    in that day's snapshot and profit = net - cost * quantity.
-    """
+def product_sales_core(src: Sources, start: DateLike, end: DateLike) -> DataFrame:
+    """The product fact's grain and measures only: sale_date, store_id, sku,
+    seller_code, quantity, net (no dimension lookups)."""
     sales = cf.sale_lines(src.invoice_lines, src.invoices, start, end).select(
         "sale_date", "store_id", "sku", "seller_code", "quantity", "net"
     )
@@ -266,10 +260,21 @@ def daily_product_sales(src: Sources, start: DateLike, end: DateLike) -> DataFra
         F.col("value").alias("net"),
     )
     both = cf.without_locations(sales.unionByName(rets), src.stores, *cfg.BACK_OFFICE)
-    fact = both.groupBy("sale_date", "store_id", "sku", "seller_code").agg(
+    return both.groupBy("sale_date", "store_id", "sku", "seller_code").agg(
         _m(F.sum("quantity")).alias("quantity"), _m(F.sum("net")).alias("net")
     )
-    return enrich_product_fact(fact, src, start, end)
+
+
+def daily_product_sales(src: Sources, start: DateLike, end: DateLike) -> DataFrame:
+    """Flagship fact per day x store x SKU x seller for [start, end].
+
+    Sale lines count on their invoice's sale day with the prorated net;
+    completed returns count on the return's day at their valued amount.
+    Back-office locations are left out.  Adds month and year keys, region,
+    product name and category, the seller's status that day, the unit cost
+    in that day's snapshot and profit = net - cost * quantity.
+    """
+    return enrich_product_fact(product_sales_core(src, start, end), src, start, end)
 
 
 def enrich_product_fact(fact: DataFrame, src: Sources, start: DateLike | None, end: DateLike | None) -> DataFrame:

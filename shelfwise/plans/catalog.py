@@ -113,3 +113,138 @@ def intraday_store_sales(spark: SparkSession, folder: str) -> DataFrame:
 def live_month_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Month-to-date store sales per seller including the last sale day."""
     return facts.live_month_sales(_src(spark, folder), Y)
+
+
+HISTORY_END = Y
+
+
+def _history_core(src):
+    """Product fact grain and measures over all sale days of the export."""
+    return facts.product_sales_core(src, HISTORY_START, HISTORY_END)
+
+
+def _history_fact(src):
+    """Enriched product fact (with cost and profit) over all sale days."""
+    return facts.daily_product_sales(src, HISTORY_START, HISTORY_END)
+
+
+# ------------------------------------------------------------ assortment
+
+
+def _perf(src):
+    from shelfwise.operators import assortment as a
+
+    return a.sku_year_performance(_history_core(src), src.products, src.stock_daily, src.stores, AS_OF)
+
+
+def sku_year_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """This and last year's quantity and revenue per merchandise SKU."""
+    return _perf(_src(spark, folder))
+
+
+def assortment_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted profit, revenue and quantity score per merchandise SKU."""
+    from shelfwise.operators import assortment as a
+
+    return a.assortment_scores(_perf(_src(spark, folder)))
+
+
+def _classes(src):
+    from shelfwise.operators import assortment as a
+
+    return a.range_classes(a.assortment_scores(_perf(src)), src.products)
+
+
+def range_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """CORE / RANGE / OUT per merchandise SKU."""
+    return _classes(_src(spark, folder))
+
+
+def margin_quadrants(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue-margin quadrant per merchandise SKU."""
+    from shelfwise.operators import assortment as a
+
+    src = _src(spark, folder)
+    perf = _perf(src)
+    return a.margin_quadrants(perf, a.assortment_scores(perf))
+
+
+def _item_master(src):
+    from shelfwise.operators import assortment as a
+
+    return a.enriched_item_master(src.products, _classes(src))
+
+
+def enriched_item_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Item master with range class and creation date."""
+    return _item_master(_src(spark, folder))
+
+
+# ------------------------------------------------------------- inventory
+
+
+def _position(src):
+    from shelfwise.operators import inventory as inv
+
+    fact = facts.product_sales_core(src, AS_OF - dt.timedelta(days=91), Y)
+    return inv.stock_sales_position(fact, src.stock_daily, src.products, src.stores, AS_OF)
+
+
+def stock_sales_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's stock rows with 91-day sales, valued at DC cost."""
+    return _position(_src(spark, folder))
+
+
+def inventory_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing stock units and value over the last 91 snapshot days."""
+    from shelfwise.operators import inventory as inv
+
+    s = _src(spark, folder)
+    return inv.inventory_trend(s.stock_daily, s.products, AS_OF)
+
+
+def stockout_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero-stock closing days per store and SKU since the first receipt."""
+    from shelfwise.operators import inventory as inv
+
+    s = _src(spark, folder)
+    return inv.stockout_days(s.stock_daily, s.stock_moves, s.stores, AS_OF)
+
+
+def lot_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The DC's non-empty lots with parsed dates and FEFO rank."""
+    from shelfwise.operators import inventory as inv
+
+    s = _src(spark, folder)
+    return inv.lot_register(s.lots, s.stores, AS_OF)
+
+
+def expiry_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Lots expiring within 30 days or already expired."""
+    from shelfwise.operators import inventory as inv
+
+    return inv.expiry_warnings(_src(spark, folder).lots, AS_OF)
+
+
+def buyer_margin_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly margin per buyer and merchandise SKU."""
+    from shelfwise.operators import inventory as inv
+
+    s = _src(spark, folder)
+    fact = facts.daily_product_sales(s, MONTH, cf_month_end(MONTH))
+    return inv.buyer_margin_kpi(fact, s.products, MONTH)
+
+
+def availability_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense day x SKU availability grid for the month."""
+    from shelfwise.operators import inventory as inv
+
+    s = _src(spark, folder)
+    fact = facts.product_sales_core(s, MONTH, cf_month_end(MONTH))
+    return inv.availability_kpi(fact, s.stock_daily, s.products, s.stores, MONTH)
+
+
+def cf_month_end(month):
+    from shelfwise.sources.conform import month_end
+
+    return month_end(month)

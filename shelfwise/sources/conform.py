@@ -309,3 +309,14 @@ def add_months(d: dt.date, n: int) -> dt.date:
 
 def as_date(d: DateLike) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
+
+
+def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (grand totals) to every row.
+
+    ``totals`` must come from a global ``agg`` and so has exactly one row; it
+    is joined on a constant key as a broadcast, which is a hash join with a
+    one-row build side.
+    """
+    key = "_totals_key"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(totals.withColumn(key, F.lit(1))), key).drop(key)
