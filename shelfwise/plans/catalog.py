@@ -248,3 +248,84 @@ def cf_month_end(month):
     from shelfwise.sources.conform import month_end
 
     return month_end(month)
+
+
+# --------------------------------------------------------- replenishment
+
+
+def _velocity(src):
+    from shelfwise.operators import inventory as inv
+    from shelfwise.operators import replenishment as rp
+
+    outs = inv.stockout_days(src.stock_daily, src.stock_moves, src.stores, AS_OF)
+    return rp.demand_velocity(_position(src), src.products, src.stock_moves, outs, src.stores, AS_OF)
+
+
+def demand_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales velocity per store and SKU over 90 selling days."""
+    return _velocity(_src(spark, folder))
+
+
+def display_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Display units per store and SKU from velocity and display days."""
+    from shelfwise.operators import replenishment as rp
+
+    src = _src(spark, folder)
+    return rp.display_stock_levels(_velocity(src), _item_master(src), AS_OF)
+
+
+# --------------------------------------------------------------- targets
+
+
+def _phased(src):
+    from shelfwise.operators import targets as tg
+
+    cal = tg.trading_calendar(src.spark, src.targets.select("month"))
+    return tg.phased_store_targets(src.targets, cal)
+
+
+def phased_store_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Day and week targets per store for every target month."""
+    return _phased(_src(spark, folder))
+
+
+def _carried(src):
+    from shelfwise.operators import targets as tg
+
+    fact = facts.daily_store_sales(src, MONTH, cf_month_end(MONTH))
+    return tg.carried_forward_targets(_phased(src), fact, MONTH)
+
+
+def carried_forward_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The month's day targets with in-week shortfalls carried forward."""
+    return _carried(_src(spark, folder)).drop("manager_code")
+
+
+def _staff_targets(src):
+    from shelfwise.operators import targets as tg
+
+    return tg.staff_day_targets(_carried(src), src.employees, src.stores, MONTH)
+
+
+def staff_day_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Store-day targets split among the advisors employed that day."""
+    return _staff_targets(_src(spark, folder))
+
+
+def staff_target_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily target versus actual per store and seller in four legs."""
+    from shelfwise.operators import targets as tg
+
+    src = _src(spark, folder)
+    fact = facts.daily_store_sales(src, MONTH, cf_month_end(MONTH))
+    return tg.staff_target_vs_actual(_staff_targets(src), fact, src.employees, src.targets, MONTH)
+
+
+def store_mtd_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-date store totals beside the same span of last month."""
+    from shelfwise.operators import targets as tg
+
+    src = _src(spark, folder)
+    (c0, c1), (p0, _) = tg.mtd_periods(AS_OF)
+    fact = facts.daily_store_sales(src, p0, c1)
+    return tg.store_mtd_comparison(fact, src.targets, AS_OF)
