@@ -329,3 +329,230 @@ def store_mtd_comparison(spark: SparkSession, folder: str) -> DataFrame:
     (c0, c1), (p0, _) = tg.mtd_periods(AS_OF)
     fact = facts.daily_store_sales(src, p0, c1)
     return tg.store_mtd_comparison(fact, src.targets, AS_OF)
+
+
+# ------------------------------------------------------------- customers
+
+
+def clean_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned member master for the run date."""
+    from shelfwise.operators import customers as cu
+
+    s = _src(spark, folder)
+    return cu.clean_members(s.members, s.stores, AS_OF)
+
+
+def customer_types_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-in, new and returning shoppers per day and store for the month."""
+    from shelfwise.operators import customers as cu
+
+    s = _src(spark, folder)
+    return cu.customer_types_by_store(s.invoices, s.members, s.targets, s.stores, MONTH)
+
+
+def customer_types_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-in, new and returning shoppers per day and region for the month."""
+    from shelfwise.operators import customers as cu
+
+    s = _src(spark, folder)
+    return cu.customer_types_by_region(s.invoices, s.members, s.stores, MONTH)
+
+
+def lapsed_customer_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Members who bought last month but not since, tiered for win-back calls."""
+    from shelfwise.operators import customers as cu
+
+    s = _src(spark, folder)
+    return cu.lapsed_customer_tiers(s.invoices, s.members, AS_OF)
+
+
+def approx_store_day_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per store and day over all history."""
+    from shelfwise.operators import customers as cu
+
+    return cu.approx_store_day_customers(_src(spark, folder).invoices)
+
+
+# ------------------------------------------------------------- marketing
+
+
+def _net_sales(s):
+    from shelfwise.operators import marketing as mk
+
+    return mk.customer_product_net_sales(
+        s.invoice_lines, s.invoices, s.return_docs, s.return_lines, s.products, s.stock_daily, AS_OF
+    )
+
+
+def customer_product_net_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer x stocked SKU sold, returned and net for Y's month."""
+    return _net_sales(_src(spark, folder))
+
+
+def marketing_sku_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer x SKU rows that moved, with DC stock and cost."""
+    from shelfwise.operators import marketing as mk
+
+    s = _src(spark, folder)
+    return mk.marketing_sku_report(_net_sales(s), s.stock_daily, s.stores, AS_OF)
+
+
+def promotion_calendar_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Day x SKU grid with promotion flags and monthly unpromoted baselines."""
+    from shelfwise.operators import marketing as mk
+    from shelfwise.sources.conform import add_months
+
+    s = _src(spark, folder)
+    fact = facts.product_sales_core(s, add_months(MONTH, -2), cf_month_end(MONTH))
+    return mk.promotion_calendar_sales(fact, s.products, mk.default_promotions(spark), MONTH)
+
+
+def _actuals(s):
+    from shelfwise.operators import marketing as mk
+
+    store_fact = facts.daily_store_sales(s, MONTH, cf_month_end(MONTH))
+    return mk.marketing_actuals(s.invoice_lines, s.invoices, s.return_docs, s.return_lines, s.products, store_fact, MONTH)
+
+
+def marketing_actuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily marketing actuals for the month as a long table."""
+    return _actuals(_src(spark, folder))
+
+
+# --------------------------------------------------------------- reports
+
+
+def _month_fact(s, months_back: int = 0, enriched: bool = False):
+    from shelfwise.sources.conform import add_months
+
+    start = add_months(MONTH, -months_back)
+    build = facts.daily_product_sales if enriched else facts.product_sales_core
+    return build(s, start, cf_month_end(MONTH))
+
+
+def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchandise sales per SKU and store: daily this month, monthly the two before."""
+    from shelfwise.operators import reports as rp
+
+    s = _src(spark, folder)
+    return rp.category_sales(_month_fact(s, 2), s.products, MONTH)
+
+
+def category_mtd_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-date merchandise sales per SKU and store beside last month."""
+    from shelfwise.operators import reports as rp
+
+    s = _src(spark, folder)
+    return rp.category_mtd_comparison(_month_fact(s, 1), s.products, AS_OF)
+
+
+def category_only_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale lines of baskets made only of diapers and milk."""
+    from shelfwise.operators import reports as rp
+
+    s = _src(spark, folder)
+    return rp.category_only_baskets(s.invoice_lines, s.invoices, s.products, s.targets, MONTH)
+
+
+def staff_productivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly seller totals over the last three full months."""
+    from shelfwise.operators import reports as rp
+    from shelfwise.sources.conform import add_months
+
+    s = _src(spark, folder)
+    fact = facts.daily_store_sales(s, add_months(AS_OF.replace(day=1), -3), AS_OF - dt.timedelta(days=1))
+    return rp.staff_productivity(fact, s.stores, s.employees, AS_OF)
+
+
+def _commission(s):
+    from shelfwise.operators import reports as rp
+
+    return rp.category_commission(_month_fact(s, 1, enriched=True), s.products, rp.default_rates(s.spark), AS_OF)
+
+
+def _bonus(s):
+    from shelfwise.operators import reports as rp
+
+    return rp.campaign_bonus(_month_fact(s, 1, enriched=True), rp.default_campaigns(s.spark), AS_OF)
+
+
+def category_commission(spark: SparkSession, folder: str) -> DataFrame:
+    """Category commission per day, seller, store and top category."""
+    return _commission(_src(spark, folder))
+
+
+def campaign_bonus(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-unit campaign bonus per day, seller, store and SKU."""
+    return _bonus(_src(spark, folder))
+
+
+def _feed(s):
+    from shelfwise.operators import reports as rp
+    from shelfwise.sources.conform import add_months
+
+    store_fact = facts.daily_store_sales(s, add_months(MONTH, -1), cf_month_end(MONTH))
+    return rp.seller_daily_feed(store_fact, _commission(s), _bonus(s), AS_OF)
+
+
+def seller_daily_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and seller: sales totals, commission, bonus and payout."""
+    return _feed(_src(spark, folder))
+
+
+def basket_line_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale lines of fully known baskets with prices, DC cost and store-day counts."""
+    from shelfwise.operators import reports as rp
+
+    s = _src(spark, folder)
+    return rp.basket_line_detail(s.invoice_lines, s.invoices, s.products, s.stock_daily, s.stores, MONTH)
+
+
+def sku_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers and gross revenue per SKU for the month."""
+    from shelfwise.operators import reports as rp
+
+    s = _src(spark, folder)
+    return rp.sku_customer_reach(s.invoice_lines, s.invoices, MONTH, cf_month_end(MONTH))
+
+
+def approx_sku_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per SKU over all history."""
+    from shelfwise.operators import reports as rp
+
+    s = _src(spark, folder)
+    return rp.approx_sku_customer_reach(s.invoice_lines, s.invoices, HISTORY_START, HISTORY_END)
+
+
+def _stock_vs_sales(s):
+    from shelfwise.operators import reports as rp
+
+    fact = facts.product_sales_core(s, AS_OF - dt.timedelta(days=31), Y)
+    reach = rp.sku_customer_reach(s.invoice_lines, s.invoices, Y, Y)
+    return rp.sku_stock_vs_sales(fact, s.products, s.stock_daily, s.stores, reach, AS_OF)
+
+
+def sku_stock_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per SKU: today's stock beside the last 31 days of sales."""
+    return _stock_vs_sales(_src(spark, folder))
+
+
+def _profit_history(s, start=None, end=None):
+    from shelfwise.operators import reports as rp
+
+    a, b = rp.profit_history_range(AS_OF)
+    a, b = start or a, end or b
+    fact = facts.daily_product_sales(s, a, b)
+    return rp.product_profit_history(fact, s.invoice_lines, s.invoices, s.return_docs, s.return_lines, a, b)
+
+
+def product_profit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Six months of day x SKU x store quantity, revenue, profit and buyers."""
+    return _profit_history(_src(spark, folder))
+
+
+def store_profit_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The month's product fact rows with their store's revenue and profit ranks."""
+    from shelfwise.operators import reports as rp
+
+    s = _src(spark, folder)
+    return rp.store_profit_ranking(_month_fact(s, 0, enriched=True), s.products, MONTH)
