@@ -257,8 +257,15 @@ def dc_snapshot(stock_daily: DataFrame, stores: DataFrame, day: DateLike) -> Dat
 
 
 def bounded(df: DataFrame) -> DataFrame:
-    """Broadcast hint for a table whose size is fixed by the business."""
-    return F.broadcast(df)
+    """Mark a dimension table (stores, employees, products) on a join.
+
+    No broadcast hint is forced: Catalyst broadcasts the side only while its
+    estimated size stays under ``spark.sql.autoBroadcastJoinThreshold``, and
+    adaptive execution re-checks the real shuffle size at run time.  A
+    dimension that outgrows the threshold falls back to a sort-merge join
+    instead of overloading executors with an oversized hash table.
+    """
+    return df
 
 
 def products_by_sku(products: DataFrame) -> DataFrame:
