@@ -447,3 +447,14 @@ def live_month_sales(src: Sources, today: DateLike, store_fact: DataFrame | None
         ]
     )
     return out.select(F.lit(day.strftime("%Y-%m")).alias("month"), *cols)
+
+
+def daily_product_sales_sql() -> str:
+    """The product fact for 2026-11-24 .. 2026-11-30 as plain warehouse SQL.
+
+    Written independently of the DataFrame code above and run by the tests
+    (on DuckDB over the same Parquet tables) as a check of it.
+    """
+    from pathlib import Path
+
+    return (Path(__file__).with_name("daily_product_sales.sql")).read_text()
