@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import facts
 from shelfwise.sources.tables import read_sources
@@ -556,3 +557,32 @@ def store_profit_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
     s = _src(spark, folder)
     return rp.store_profit_ranking(_month_fact(s, 0, enriched=True), s.products, MONTH)
+
+
+# ----------------------------------------------------------------- audits
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest day per source against the day the run expects; appended to the audit history."""
+    from shelfwise.operators import audit
+    from shelfwise.plans import storage
+
+    rows = storage.cut_lineage(audit.source_freshness(_src(spark, folder), AS_OF))
+    storage.append_table(
+        rows.withColumn("checked_for", F.lit(AS_OF)), f"{storage.work_root(spark).rstrip('/')}/audit/source_freshness"
+    )
+    return rows
+
+
+def sales_document_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of bad raw sales, return and stock rows, written with cleaned copies of the tables."""
+    from shelfwise.operators import audit
+    from shelfwise.plans import storage
+
+    src = _src(spark, folder)
+    out = storage.new_run_folder(spark, "validation")
+    storage.overwrite_table(audit.document_problems(src), f"{out}/quarantine")
+    clean = audit.clean_documents(src)
+    for name in ("invoices", "invoice_lines", "return_docs", "return_lines", "stock_daily"):
+        storage.overwrite_table(getattr(clean, name), f"{out}/clean/{name}")
+    return spark.read.parquet(f"{out}/quarantine")
