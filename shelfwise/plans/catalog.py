@@ -586,3 +586,14 @@ def sales_document_validation(spark: SparkSession, folder: str) -> DataFrame:
     for name in ("invoices", "invoice_lines", "return_docs", "return_lines", "stock_daily"):
         storage.overwrite_table(getattr(clean, name), f"{out}/clean/{name}")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+# -------------------------------------------------------------- streaming
+
+
+def stream_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The store fact maintained from the four document streams, read back after the stream drains."""
+    from shelfwise.plans import storage
+    from shelfwise.streaming import store_sales
+
+    return store_sales.stream_store_sales(spark, folder, storage.new_run_folder(spark, "store-fact-stream"))

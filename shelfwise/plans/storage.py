@@ -113,7 +113,8 @@ def restate_days(
     spark = df.sparkSession
     wanted = set(days)
     (
-        df.write.mode("overwrite")
+        df.repartition(column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
