@@ -2,9 +2,9 @@
 
 Each callable reads the raw exports of ``folder`` (``<folder>/<table>.parquet``)
 with their declared schemas, applies the report's default parameters and
-returns the report as a lazy DataFrame.  Refresh jobs (which write tables)
-live in ``shelfwise.plans.jobs``; their callables here run the job and return
-what it wrote, read back.
+returns the report as a lazy DataFrame.  Jobs that write tables (validation,
+freshness history, streaming) write under the session's work folder and
+return what they wrote, read back.
 
 Default run date: ``AS_OF`` (the export's run date); ``Y`` is the day
 before and ``MONTH`` its calendar month.
