@@ -597,3 +597,12 @@ def stream_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.streaming import store_sales
 
     return store_sales.stream_store_sales(spark, folder, storage.new_run_folder(spark, "store-fact-stream"))
+
+
+def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The product fact for all history, built in resumable day batches, read back."""
+    from shelfwise.plans import refresh, storage
+
+    path = f"{storage.new_run_folder(spark, 'product-history')}/fact"
+    refresh.backfill_product_fact(_src(spark, folder), path, HISTORY_START, HISTORY_END)
+    return refresh.read_product_fact(spark, path)
