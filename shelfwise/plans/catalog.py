@@ -594,9 +594,17 @@ def sales_document_validation(spark: SparkSession, folder: str) -> DataFrame:
 def stream_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The store fact maintained from the four document streams, read back after the stream drains."""
     from shelfwise.plans import storage
-    from shelfwise.streaming import store_sales
+    from shelfwise.streaming import day_facts
 
-    return store_sales.stream_store_sales(spark, folder, storage.new_run_folder(spark, "store-fact-stream"))
+    return day_facts.stream_store_sales(spark, folder, storage.new_run_folder(spark, "store-fact-stream"))
+
+
+def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The product fact maintained from the four document streams, read back after the stream drains."""
+    from shelfwise.plans import storage
+    from shelfwise.streaming import day_facts
+
+    return day_facts.stream_product_sales(spark, folder, storage.new_run_folder(spark, "product-fact-stream"))
 
 
 def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
