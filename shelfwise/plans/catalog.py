@@ -37,7 +37,7 @@ def conform_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """One current, typed row per invoice with a cleaned customer code."""
     from shelfwise.sources.conform import current_invoices
 
-    cur = current_invoices(_src(spark, folder).invoices)
+    cur = current_invoices(_src(spark, folder).invoices, with_points=True)
     return cur.select(
         "invoice_id",
         "invoice_code",

@@ -58,13 +58,15 @@ def _payments_of(method: str) -> Column:
     return F.coalesce(total, F.lit(0).cast(MONEY_TYPE))
 
 
-def current_invoices(invoices: DataFrame, with_payments: bool = False) -> DataFrame:
+def current_invoices(invoices: DataFrame, with_payments: bool = False, with_points: bool = False) -> DataFrame:
     """One row per invoice_id: the version with the latest ``updated_at``.
 
     Adds the cleaned customer code (trimmed, upper case, blank is NULL),
-    ``is_anonymous``, ``cancelled``, ``sale_date`` (date of ``created_at``),
-    ``points_paid`` and ``version_count`` (distinct ``updated_at`` values).
-    With ``with_payments`` the ``voucher_paid`` amount is added too.
+    ``is_anonymous``, ``cancelled``, ``sale_date`` (date of ``created_at``)
+    and ``version_count`` (distinct ``updated_at`` values).  With
+    ``with_points`` the ``points_paid`` amount is added, with
+    ``with_payments`` both ``points_paid`` and ``voucher_paid``; without
+    either the payments column is not read at all.
     Exact repeats and input order do not change the result.
     """
     row = [
@@ -76,11 +78,12 @@ def current_invoices(invoices: DataFrame, with_payments: bool = False) -> DataFr
         "created_at",
         "updated_at",
     ]
-    extra = [_payments_of("points").alias("points_paid")]
+    names = _names(with_payments, with_points)
+    extra = [_payments_of("points").alias("points_paid")] if names else []
     if with_payments:
         extra.append(_payments_of("voucher").alias("voucher_paid"))
     slim = invoices.select("invoice_id", *row, *extra)
-    carried = row + _names(with_payments)
+    carried = row + names
     latest = slim.groupBy("invoice_id").agg(
         F.max_by(F.struct(*carried), F.col("updated_at")).alias("cur"),
         F.count_distinct("updated_at").cast("int").alias("version_count"),
@@ -96,7 +99,7 @@ def current_invoices(invoices: DataFrame, with_payments: bool = False) -> DataFr
         "status",
         (F.col("status") == cfg.CANCELLED_INVOICE).alias("cancelled"),
         "total",
-        *_names(with_payments),
+        *names,
         F.to_date("created_at").alias("sale_date"),
         "created_at",
         "updated_at",
@@ -104,8 +107,10 @@ def current_invoices(invoices: DataFrame, with_payments: bool = False) -> DataFr
     )
 
 
-def _names(with_payments: bool) -> list[str]:
-    return ["points_paid", "voucher_paid"] if with_payments else ["points_paid"]
+def _names(with_payments: bool, with_points: bool) -> list[str]:
+    if with_payments:
+        return ["points_paid", "voucher_paid"]
+    return ["points_paid"] if with_points else []
 
 
 def prorate(lines: DataFrame) -> DataFrame:
