@@ -290,11 +290,14 @@ def phased_store_targets(spark: SparkSession, folder: str) -> DataFrame:
     return _phased(_src(spark, folder))
 
 
-def _carried(src):
+def _month_store_fact(src):
+    return facts.daily_store_sales(src, MONTH, cf_month_end(MONTH))
+
+
+def _carried(src, fact=None):
     from shelfwise.operators import targets as tg
 
-    fact = facts.daily_store_sales(src, MONTH, cf_month_end(MONTH))
-    return tg.carried_forward_targets(_phased(src), fact, MONTH)
+    return tg.carried_forward_targets(_phased(src), _month_store_fact(src) if fact is None else fact, MONTH)
 
 
 def carried_forward_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,10 +305,10 @@ def carried_forward_targets(spark: SparkSession, folder: str) -> DataFrame:
     return _carried(_src(spark, folder)).drop("manager_code")
 
 
-def _staff_targets(src):
+def _staff_targets(src, fact=None):
     from shelfwise.operators import targets as tg
 
-    return tg.staff_day_targets(_carried(src), src.employees, src.stores, MONTH)
+    return tg.staff_day_targets(_carried(src, fact), src.employees, src.stores, MONTH)
 
 
 def staff_day_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,8 +321,8 @@ def staff_target_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.operators import targets as tg
 
     src = _src(spark, folder)
-    fact = facts.daily_store_sales(src, MONTH, cf_month_end(MONTH))
-    return tg.staff_target_vs_actual(_staff_targets(src), fact, src.employees, src.targets, MONTH)
+    fact = _month_store_fact(src)
+    return tg.staff_target_vs_actual(_staff_targets(src, fact), fact, src.employees, src.targets, MONTH)
 
 
 def store_mtd_comparison(spark: SparkSession, folder: str) -> DataFrame:
