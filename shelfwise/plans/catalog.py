@@ -617,3 +617,24 @@ def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{storage.new_run_folder(spark, 'product-history')}/fact"
     refresh.backfill_product_fact(_src(spark, folder), path, HISTORY_START, HISTORY_END)
     return refresh.read_product_fact(spark, path)
+
+
+# ---------------------------------------------------------------- refresh
+
+
+def product_sales_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily product fact refresh into a new table: last seven days plus missing days, read back."""
+    from shelfwise.plans import refresh, storage
+
+    path = f"{storage.new_run_folder(spark, 'product-fact')}/fact"
+    days = refresh.refresh_product_fact(_src(spark, folder), path, AS_OF)
+    return refresh.read_days(spark, path, refresh.PRODUCT_REFRESH_COLUMNS, days)
+
+
+def store_sales_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily store fact refresh into a new table: the last 32 days, read back."""
+    from shelfwise.plans import refresh, storage
+
+    path = f"{storage.new_run_folder(spark, 'store-fact')}/fact"
+    days = refresh.refresh_store_fact(_src(spark, folder), path, AS_OF)
+    return refresh.read_days(spark, path, refresh.STORE_FACT_COLUMNS, days)
