@@ -638,3 +638,60 @@ def store_sales_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{storage.new_run_folder(spark, 'store-fact')}/fact"
     days = refresh.refresh_store_fact(_src(spark, folder), path, AS_OF)
     return refresh.read_days(spark, path, refresh.STORE_FACT_COLUMNS, days)
+
+
+def _publish_folder(spark: SparkSession, label: str) -> str:
+    from shelfwise.plans import storage
+
+    return storage.new_run_folder(spark, label)
+
+
+def customer_master_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the clean member table in full for the run date, read back."""
+    from shelfwise.operators import customers as cu
+    from shelfwise.plans import storage
+
+    s = _src(spark, folder)
+    path = f"{_publish_folder(spark, 'members')}/members"
+    storage.overwrite_table(cu.clean_members(s.members, s.stores, AS_OF), path)
+    return spark.read.parquet(path).select(
+        "customer_code", "name", "phone", "age_months", "city", "district", "full_address", "store_id"
+    )
+
+
+def assortment_review_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write stock position, the range review, stock-out days and the item master; return the item master.
+
+    The yearly SKU performance feeds four outputs, so it is computed once and
+    its lineage cut in the checkpoint folder before the writes.
+    """
+    from shelfwise.operators import assortment as a
+    from shelfwise.operators import inventory as inv
+    from shelfwise.plans import storage
+
+    s = _src(spark, folder)
+    out = _publish_folder(spark, "assortment-review")
+    perf = storage.cut_lineage(_perf(s))
+    scores = a.assortment_scores(perf)
+    classes = storage.cut_lineage(a.range_classes(scores, s.products))
+    quadrants = a.margin_quadrants(perf, scores)
+    storage.overwrite_table(_position(s), f"{out}/stock_sales_position")
+    storage.overwrite_table(a.range_review(perf, scores, classes, quadrants), f"{out}/range_review")
+    storage.overwrite_table(inv.stockout_days(s.stock_daily, s.stock_moves, s.stores, AS_OF), f"{out}/stockout_days")
+    storage.overwrite_table(a.enriched_item_master(s.products, classes), f"{out}/item_master")
+    return spark.read.parquet(f"{out}/item_master").select(
+        "sku", "item_type", "display_days", "created_date", "range_class"
+    )
+
+
+def intraday_target_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace today's rows of the intraday table and publish month-to-date totals per seller."""
+    from shelfwise.plans import storage
+
+    s = _src(spark, folder)
+    out = _publish_folder(spark, "intraday")
+    today = facts.intraday_store_sales(s, Y)
+    storage.restate_days(today, f"{out}/intraday_store_sales", [Y], "sale_date")
+    live = facts.live_month_sales(s, Y)
+    storage.overwrite_table(live.select("month", "store_id", "seller_code", "invoices", "net"), f"{out}/live_month")
+    return spark.read.parquet(f"{out}/live_month")
