@@ -112,6 +112,9 @@ def restate_days(
     """
     spark = df.sparkSession
     wanted = set(days)
+    # Materialise once in the checkpoint folder: the write and the list of
+    # written days below then read it instead of computing the rows twice.
+    df = cut_lineage(df)
     (
         df.repartition(column)
         .write.mode("overwrite")
