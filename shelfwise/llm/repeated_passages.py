@@ -87,6 +87,13 @@ class _Document:
             self.markers = (least[self.starts] >> POSITION_BITS).astype(np.int64)
 
 
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in the sorted array ``ordered``."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def _documents(block: pd.DataFrame, min_words: int) -> Iterator[_Document]:
     for text in block["text"]:
         yield _Document(text, min_words)
@@ -105,10 +112,10 @@ def _pieces(
         found: list[tuple[int, int, int, bytes]] = []
         if doc.windows:
             whole: np.ndarray | None = None
-            for i in np.flatnonzero(np.isin(doc.markers, repeated)):
+            may_repeat, spread = _among(doc.markers, repeated), _among(doc.markers, wide)
+            for i in np.flatnonzero(may_repeat):
                 key, a, b = int(doc.markers[i]), int(doc.starts[i]), int(doc.ends[i])
-                at = np.searchsorted(wide, key)
-                if at < len(wide) and wide[at] == key:
+                if spread[i]:
                     whole = _run_hashes(doc.codes, min_words) if whole is None else whole
                     found += [
                         (int(whole[w] >> np.uint64(1)), w, w + 1, b" ".join(doc.words[w : w + min_words]))
