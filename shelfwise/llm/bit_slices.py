@@ -26,7 +26,7 @@ TILE = 512
 #: A block value with more fingerprints is compared slice by slice, in several tasks.
 SLICE = 1_024
 #: Fingerprints compared with a tile at a time.
-QUERIES = 256
+QUERIES = 512
 #: After so many bits, words that are beyond the radius are left.
 STEP = 8
 
