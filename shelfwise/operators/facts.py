@@ -56,13 +56,11 @@ def seller_attribution(invoice_lines: DataFrame, employees: DataFrame) -> DataFr
     """Seller code of each line (one per line_id) and the matching employee."""
     lines = invoice_lines.select("line_id", "seller_label").dropDuplicates(["line_id"])
     lines = lines.withColumn("seller_code", seller_code("seller_label"))
-    emp = cf.bounded(
-        employees.select(
-            norm_code("employee_code").alias("seller_code"),
-            F.col("name").alias("seller_name"),
-            "title",
-            F.lit(True).alias("matched"),
-        )
+    emp = employees.select(
+        norm_code("employee_code").alias("seller_code"),
+        F.col("name").alias("seller_name"),
+        "title",
+        F.lit(True).alias("matched"),
     )
     out = lines.join(emp, "seller_code", "left")
     return out.select(
@@ -82,15 +80,13 @@ def with_employee_status(df: DataFrame, employees: DataFrame, day_col: str = "sa
     date of the epoch, none when 0) is on or before the day; ``active`` for
     other known employees; NULL for 'Undefined' and unknown codes.
     """
-    emp = cf.bounded(
-        employees.select(
-            norm_code("employee_code").alias("seller_code"),
-            F.col("name").alias("seller_name"),
-            "title",
-            "is_terminated",
-            epoch_utc_date("terminated_epoch").alias("terminated_date"),
-            F.lit(True).alias("_known"),
-        )
+    emp = employees.select(
+        norm_code("employee_code").alias("seller_code"),
+        F.col("name").alias("seller_name"),
+        "title",
+        "is_terminated",
+        epoch_utc_date("terminated_epoch").alias("terminated_date"),
+        F.lit(True).alias("_known"),
     )
     out = df.join(emp, "seller_code", "left")
     status = (
@@ -278,7 +274,7 @@ def daily_product_sales(src: Sources, start: DateLike, end: DateLike) -> DataFra
 
 
 def enrich_product_fact(fact: DataFrame, src: Sources, start: DateLike | None, end: DateLike | None) -> DataFrame:
-    stores = cf.bounded(src.stores.select("store_id", "region"))
+    stores = src.stores.select("store_id", "region")
     prods = cf.products_by_sku(src.products).select(
         "sku", F.col("name").alias("product_name"), "category"
     )

@@ -61,7 +61,7 @@ def category_mtd_comparison(fact: DataFrame, products: DataFrame, as_of: DateLik
 
 
 def _store_day_invoice_counts(invoices: DataFrame, first: dt.date, last: dt.date, include_cancelled: bool) -> DataFrame:
-    cur = _between(cf.current_invoices(invoices), "sale_date", first, last)
+    cur = _between(cf.current_invoices(cf.invoices_of_days(invoices, first, last)), "sale_date", first, last)
     if not include_cancelled:
         cur = cur.filter(~F.col("cancelled"))
     return cur.groupBy("sale_date", "store_id").agg(F.count_distinct("invoice_id").alias("store_day_invoices"))
@@ -107,7 +107,7 @@ def staff_productivity(store_fact: DataFrame, stores: DataFrame, employees: Data
         F.sum("quantity").cast(MONEY_TYPE).alias("quantity"),
         F.sum("net").cast(MONEY_TYPE).alias("net"),
     )
-    emp = cf.bounded(employees.select(norm_code("employee_code").alias("seller_code"), F.col("name").alias("seller_name"), "title"))
+    emp = employees.select(norm_code("employee_code").alias("seller_code"), F.col("name").alias("seller_name"), "title")
     out = agg.join(emp, "seller_code", "left")
     return out.select("month", "store_id", "seller_code", "seller_name", "title", "invoices", "basket_skus", "quantity", "net")
 
@@ -257,12 +257,13 @@ def sku_customer_reach(invoice_lines: DataFrame, invoices: DataFrame, start: Dat
 
 
 def approx_sku_customer_reach(
-    invoice_lines: DataFrame, invoices: DataFrame, start: DateLike, end: DateLike, rsd: float = 0.01
+    invoice_lines: DataFrame, invoices: DataFrame, start: DateLike, end: DateLike, log_buckets: int = 14
 ) -> DataFrame:
-    """sku_customer_reach with HyperLogLog++ estimates in place of exact distinct counts."""
+    """sku_customer_reach with estimates from sketches in place of exact distinct counts."""
     lines = _buyer_key_parts(cf.sale_lines(invoice_lines, invoices, start, end))
+    buyers = [F.hll_sketch_estimate(F.hll_sketch_agg(c, log_buckets)) for c in ("_member", "_anon_invoice")]
     return lines.groupBy("sku").agg(
-        (F.approx_count_distinct("_member", rsd) + F.approx_count_distinct("_anon_invoice", rsd)).cast("double").alias("buyers_est"),
+        (buyers[0] + buyers[1]).cast("double").alias("buyers_est"),
         F.sum("subtotal").cast(MONEY_TYPE).alias("gross"),
     )
 

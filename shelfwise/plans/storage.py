@@ -17,7 +17,6 @@ temporary folder and register it as the checkpoint directory.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 from collections.abc import Iterable
@@ -38,6 +37,9 @@ def work_root(spark: SparkSession) -> str:
     found = _checkpoint_setting(spark)
     if found:
         return found
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="shelfwise-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -134,12 +136,6 @@ def day_range(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def ensure_dir(path: str) -> str:
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
-
-
 def read_partitioned(spark: SparkSession, path: str, column: str = "sale_date") -> DataFrame:
     """Read a day-partitioned table with its date column typed as a date."""
     df = spark.read.option("basePath", path).parquet(path)

@@ -47,6 +47,26 @@ def _between(c: Column, start: DateLike | None, end: DateLike | None) -> Column:
     return cond
 
 
+def created_between(df: DataFrame, start: DateLike | None, end: DateLike | None) -> DataFrame:
+    """Rows created on the days of the range; the filter reaches the Parquet scan."""
+    if start is not None:
+        df = df.filter(F.col("created_at") >= F.lit(as_date(start)))
+    if end is not None:
+        df = df.filter(F.col("created_at") < F.lit(as_date(end) + dt.timedelta(days=1)))
+    return df
+
+
+def invoices_of_days(invoices: DataFrame, start: DateLike | None, end: DateLike | None) -> DataFrame:
+    """All versions of the invoices that have a version created in the range.
+
+    The current version can be another one, so callers still filter its sale day.
+    """
+    if start is None and end is None:
+        return invoices
+    ids = created_between(invoices, start, end).select("invoice_id").distinct()
+    return invoices.join(ids, "invoice_id", "left_semi")
+
+
 def _payments_of(method: str) -> Column:
     """Sum of the payment amounts of one method (0 when none)."""
     picked = F.filter("payments", lambda p: p["method"] == F.lit(method))
@@ -144,7 +164,7 @@ def invoice_lines_of(
     customer_code, is_anonymous, cancelled, sku (trimmed, upper case),
     raw_sku, quantity, price, subtotal, total, seller_label, seller_code, net.
     """
-    cur = current_invoices(invoices)
+    cur = current_invoices(invoices_of_days(invoices, start, end))
     if not include_cancelled:
         cur = cur.filter(~F.col("cancelled"))
     if start is not None or end is not None:
@@ -207,9 +227,7 @@ def completed_return_lines(
 
     ``start``/``end`` restrict the return's day.
     """
-    docs = completed_returns(return_docs)
-    if start is not None or end is not None:
-        docs = docs.filter(_between(F.col("return_date"), start, end))
+    docs = completed_returns(created_between(return_docs, start, end))
     lines = return_lines.select(
         "line_id",
         norm_code("return_code").alias("return_code"),
@@ -261,18 +279,6 @@ def dc_snapshot(stock_daily: DataFrame, stores: DataFrame, day: DateLike) -> Dat
     )
 
 
-def bounded(df: DataFrame) -> DataFrame:
-    """Mark a dimension table (stores, employees, products) on a join.
-
-    No broadcast hint is forced: Catalyst broadcasts the side only while its
-    estimated size stays under ``spark.sql.autoBroadcastJoinThreshold``, and
-    adaptive execution re-checks the real shuffle size at run time.  A
-    dimension that outgrows the threshold falls back to a sort-merge join
-    instead of overloading executors with an oversized hash table.
-    """
-    return df
-
-
 def products_by_sku(products: DataFrame) -> DataFrame:
     """One product per normalised sku (lowest product_id when a code repeats).
 
