@@ -101,22 +101,20 @@ def conversations(
         .agg(F.min_by("original", F.struct("level", -F.col("original"))).alias("reply_to"))
         .withColumn("top", F.col("reply_to"))
         .withColumn("depth", F.lit(1))
+        .withColumn("open", F.lit(True))
     )
     places = staged(places, "replies")
-    while True:  # each round doubles how far up a message sees
+    while not places.where("open").isEmpty():  # each round doubles how far up the open messages see
         above = places.select("thread", F.col("message").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        seen = places.join(above, ["thread", "top"], "left").select(
+        seen = places.where("open").join(above, ["thread", "top"], "left").select(
             "thread",
             "message",
             "reply_to",
             F.coalesce("higher", "top").alias("top"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("higher").isNotNull().alias("moved"),
+            F.col("higher").isNotNull().alias("open"),
         )
-        seen = staged(seen, "replies")
-        places = seen.drop("moved")
-        if seen.where("moved").isEmpty():
-            break
+        places = staged(places.where("not open").unionByName(seen), "replies")
     return parsed.join(places, ["thread", "message"], "left").select(
         F.col("thread").alias(thread_column),
         F.col("message").alias(message_column),
