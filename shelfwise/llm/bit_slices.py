@@ -11,6 +11,7 @@ beyond the radius.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -67,6 +68,22 @@ def close_pairs(values: np.ndarray, radius: int) -> Iterator[Pairs]:
         yield i[right], j[right]
 
 
+def bit_blocks(radius: int) -> list[tuple[int, int]]:
+    """The first bit and the width of ``radius + 1`` blocks that hold all bits."""
+    ends = [BITS * b // (radius + 1) for b in range(radius + 2)]
+    return [(start, end - start) for start, end in pairwise(ends)]
+
+
+def meet_first(values: np.ndarray, block: np.ndarray, pairs: Pairs, radius: int) -> np.ndarray:
+    """Which pairs stand in the first block where they agree; each pair does so in one block alone."""
+    i, j = pairs
+    differ = values[i] ^ values[j]
+    first = np.full(len(i), -1)
+    for b, (start, width) in reversed(list(enumerate(bit_blocks(radius)))):
+        first[differ >> np.uint64(start) & np.uint64((1 << width) - 1) == 0] = b
+    return (block[i] == first) & (block[j] == first)
+
+
 def joined(labels: np.ndarray, pairs: Pairs) -> None:
     """Give both ends of each pair, and all that had their labels, the smaller label."""
     i, j = pairs
@@ -103,13 +120,12 @@ def compare_in_tiles(
 
     Each two rows whose fingerprints differ in at most ``radius`` bits meet in at least one tile.
     """
-    width = -(-BITS // (radius + 1))
     values = [
         F.struct(
             F.lit(b).alias("block"),
-            F.shiftrightunsigned("print", b * width).bitwiseAND((1 << width) - 1).alias("value"),
+            F.shiftrightunsigned("print", start).bitwiseAND((1 << width) - 1).alias("value"),
         )
-        for b in range(radius + 1)
+        for b, (start, width) in enumerate(bit_blocks(radius))
     ]
     dealt = prints.select("*", F.explode(F.array(*values)).alias("at")).select(*prints.columns, "at.block", "at.value")
     crowded = dealt.groupBy("block", "value").count().where(F.col("count") > SLICE)
