@@ -218,7 +218,9 @@ def return_reversals(
     inv_skus = sold.groupBy("invoice_id").agg(F.count_distinct("sku").alias("inv_skus"))
     j = per_ret.join(inv_skus, "invoice_id", "left")
     if known_invoices_only:
-        j = j.filter(F.col("invoice_id").isNull() | F.col("inv_skus").isNotNull())
+        known = cf.current_invoices(invoices.join(ids, "invoice_id", "left_semi")).filter(~F.col("cancelled"))
+        j = j.join(known.select("invoice_id", F.lit(True).alias("_known")), "invoice_id", "left")
+        j = j.filter(F.col("invoice_id").isNull() | F.col("_known"))
     full = F.col("invoice_id").isNull() | (F.col("inv_skus") == F.col("n_sku"))
     whole = F.when(full, F.lit(-1)).otherwise(F.lit(0))
     return j.select(

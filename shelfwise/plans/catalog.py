@@ -30,6 +30,15 @@ def _src(spark: SparkSession, folder: str):
     return read_sources(spark, folder)
 
 
+def _published(df: DataFrame, folder: str, label: str) -> DataFrame:
+    """Replace the published table ``label`` of this export with ``df`` and read it back."""
+    from shelfwise.plans import storage
+
+    path = storage.output_folder(df.sparkSession, folder, label)
+    storage.overwrite_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ----------------------------------------------------------------- facts
 
 
@@ -339,11 +348,11 @@ def store_mtd_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_members(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned member master for the run date."""
+    """The cleaned member master for the run date, published in full and read back."""
     from shelfwise.operators import customers as cu
 
     s = _src(spark, folder)
-    return cu.clean_members(s.members, s.stores, AS_OF)
+    return _published(cu.clean_members(s.members, s.stores, AS_OF), folder, "clean-members")
 
 
 def customer_types_by_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,8 +508,8 @@ def _feed(s):
 
 
 def seller_daily_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day and seller: sales totals, commission, bonus and payout."""
-    return _feed(_src(spark, folder))
+    """Per day and seller: sales totals, commission, bonus and payout; published in full and read back."""
+    return _published(_feed(_src(spark, folder)), folder, "seller-daily-feed")
 
 
 def basket_line_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -550,8 +559,22 @@ def _profit_history(s, start=None, end=None):
 
 
 def product_profit_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Six months of day x SKU x store quantity, revenue, profit and buyers."""
-    return _profit_history(_src(spark, folder))
+    """Six months of day x SKU x store quantity, revenue, profit and buyers, kept by day.
+
+    Each run restates the last 31 days, and earlier ones from the first that the table lacks.
+    """
+    from shelfwise.operators import reports as rp
+    from shelfwise.plans import storage
+
+    s = _src(spark, folder)
+    path = storage.output_folder(spark, folder, "product-profit-history")
+    first, last = rp.profit_history_range(AS_OF)
+    lacking = set(storage.day_range(first, last)) - storage.days_in_table(spark, path)
+    start = max(first, min([last - dt.timedelta(days=30), *lacking]))
+    rows = _profit_history(s, start, last)
+    storage.restate_days(rows, path, storage.day_range(start, last))
+    table = storage.read_partitioned(spark, path).select(*rows.columns)
+    return table.where(F.col("sale_date").between(F.lit(first), F.lit(last)))
 
 
 def store_profit_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -599,7 +622,7 @@ def stream_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.plans import storage
     from shelfwise.streaming import day_facts
 
-    return day_facts.stream_store_sales(spark, folder, storage.new_run_folder(spark, "store-fact-stream"))
+    return day_facts.stream_store_sales(spark, folder, storage.output_folder(spark, folder, "store-fact-stream"))
 
 
 def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -607,14 +630,14 @@ def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.plans import storage
     from shelfwise.streaming import day_facts
 
-    return day_facts.stream_product_sales(spark, folder, storage.new_run_folder(spark, "product-fact-stream"))
+    return day_facts.stream_product_sales(spark, folder, storage.output_folder(spark, folder, "product-fact-stream"))
 
 
 def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The product fact for all history, built in resumable day batches, read back."""
     from shelfwise.plans import refresh, storage
 
-    path = f"{storage.new_run_folder(spark, 'product-history')}/fact"
+    path = storage.output_folder(spark, folder, "product-history")
     refresh.backfill_product_fact(_src(spark, folder), path, HISTORY_START, HISTORY_END)
     return refresh.read_product_fact(spark, path)
 
@@ -640,19 +663,13 @@ def store_sales_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.read_days(spark, path, refresh.STORE_FACT_COLUMNS, days)
 
 
-def _publish_folder(spark: SparkSession, label: str) -> str:
-    from shelfwise.plans import storage
-
-    return storage.new_run_folder(spark, label)
-
-
 def customer_master_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the clean member table in full for the run date, read back."""
     from shelfwise.operators import customers as cu
     from shelfwise.plans import storage
 
     s = _src(spark, folder)
-    path = f"{_publish_folder(spark, 'members')}/members"
+    path = storage.output_folder(spark, folder, "members")
     storage.overwrite_table(cu.clean_members(s.members, s.stores, AS_OF), path)
     return spark.read.parquet(path).select(
         "customer_code", "name", "phone", "age_months", "city", "district", "full_address", "store_id"
@@ -670,7 +687,7 @@ def assortment_review_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.plans import storage
 
     s = _src(spark, folder)
-    out = _publish_folder(spark, "assortment-review")
+    out = storage.output_folder(spark, folder, "assortment-review")
     perf = storage.cut_lineage(_perf(s))
     scores = a.assortment_scores(perf)
     classes = storage.cut_lineage(a.range_classes(scores, s.products))
@@ -689,7 +706,7 @@ def intraday_target_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.plans import storage
 
     s = _src(spark, folder)
-    out = _publish_folder(spark, "intraday")
+    out = storage.output_folder(spark, folder, "intraday")
     today = facts.intraday_store_sales(s, Y)
     storage.restate_days(today, f"{out}/intraday_store_sales", [Y], "sale_date")
     live = facts.live_month_sales(s, Y)

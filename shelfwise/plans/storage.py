@@ -4,7 +4,7 @@
 * ``restate_days``: idempotent replacement of a set of days in a table
   partitioned by a date column.  New days are written first (dynamic
   partition overwrite); only then are days of the range that no longer have
-  rows removed, so a stop half-way never loses a day that has data.
+  rows emptied, so a stop half-way never loses a day that has data.
 * ``append_table``: add a run's rows to a history table.
 
 Tables are Parquet folders.  The shared root of all written tables is taken
@@ -17,11 +17,12 @@ temporary folder and register it as the checkpoint directory.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,6 +51,12 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, folder: str, label: str) -> str:
+    """Where jobs over the export in ``folder`` keep the table ``label``; their next run replaces or resumes it."""
+    export = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark).rstrip('/')}/published/{export}/{label}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint directory (survives executor loss)."""
     work_root(df.sparkSession)
@@ -80,22 +87,14 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if table_exists(spark, path) else None
 
 
-def _day_partition_paths(spark: SparkSession, path: str, column: str) -> dict[dt.date, object]:
+def days_in_table(spark: SparkSession, path: str, column: str = "sale_date") -> set[dt.date]:
+    """The days that the table at ``path`` has partitions for; one entry per calendar day."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out: dict[dt.date, object] = {}
-    if not fs.exists(root):
-        return out
-    prefix = f"{column}="
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            try:
-                out[dt.date.fromisoformat(name[len(prefix):])] = status.getPath()
-            except ValueError:
-                continue
-    return out
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+    days = [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+    return {dt.date.fromisoformat(day) for day in days if day[:1].isdigit()}
 
 
 def restate_days(
@@ -107,29 +106,31 @@ def restate_days(
     """Make the day-partitioned table at ``path`` hold exactly ``df`` on ``days``.
 
     ``df`` must only hold rows dated in ``days``.  Days outside ``days`` are
-    left untouched.  Partitions of ``days`` that receive no new rows are
-    removed after the new rows are in place; running it twice gives the same
-    table.  The partition folders removed are ones this table layout itself
-    created (``<column>=<iso date>``) for the days being restated.
+    left untouched.  Days that had rows and receive none are overwritten with
+    an empty partition after the new rows are in place; running it twice gives
+    the same table.  Rows are computed and written once, and a large day is
+    split over several tasks.
     """
     spark = df.sparkSession
     wanted = set(days)
-    # Materialise once in the checkpoint folder: the write and the list of
-    # written days below then read it instead of computing the rows twice.
-    df = cut_lineage(df)
+    if not wanted:
+        return
+    before = days_in_table(spark, path, column) & wanted
+    first = min(wanted)
+    written = Observation()
+    day_number = F.datediff(F.col(column), F.lit(first)).cast("long")
     (
-        df.repartition(column)
+        df.observe(written, F.bitmap_construct_agg(day_number).alias("days"))
+        .hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
     )
-    written = {r[0] for r in df.select(column).distinct().collect()}
-    stale = [p for d, p in _day_partition_paths(spark, path, column).items() if d in wanted and d not in written]
-    if stale:
-        fs = stale[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for p in stale:
-            fs.delete(p, True)
+    bits = int.from_bytes(written.get["days"], "little")
+    for day in sorted(before):
+        if not bits >> (day - first).days & 1:
+            df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={day}")
 
 
 def day_range(start: dt.date, end: dt.date) -> list[dt.date]:
