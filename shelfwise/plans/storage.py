@@ -22,7 +22,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -108,29 +108,26 @@ def restate_days(
     ``df`` must only hold rows dated in ``days``.  Days outside ``days`` are
     left untouched.  Days that had rows and receive none are overwritten with
     an empty partition after the new rows are in place; running it twice gives
-    the same table.  Rows are computed and written once, and a large day is
-    split over several tasks.
+    the same table.  Rows are computed once, and a large day is split over
+    several tasks.
     """
     spark = df.sparkSession
     wanted = set(days)
     if not wanted:
         return
     before = days_in_table(spark, path, column) & wanted
-    first = min(wanted)
-    written = Observation()
-    day_number = F.datediff(F.col(column), F.lit(first)).cast("long")
+    # Computed once, for both the write and the list of days below.
+    df = cut_lineage(df)
     (
-        df.observe(written, F.bitmap_construct_agg(day_number).alias("days"))
-        .hint("rebalance", column)
+        df.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
     )
-    bits = int.from_bytes(written.get["days"], "little")
-    for day in sorted(before):
-        if not bits >> (day - first).days & 1:
-            df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={day}")
+    written = {r[0] for r in df.select(column).distinct().collect()}  # one row per calendar day
+    for day in sorted(before - written):
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={day}")
 
 
 def day_range(start: dt.date, end: dt.date) -> list[dt.date]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shelfwise.plans import storage
 
 D = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(60)]
@@ -26,6 +28,17 @@ def test_restated_days_replace_and_empty(spark, tmp_path):
     assert storage.days_in_table(spark, path) == {D[0], D[1], D[40], D[41]}
 
 
+def test_days_that_turn_out_empty_only_when_run(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    rows = spark.createDataFrame([(1, D[0]), (2, D[1])], "n int, sale_date date")
+    storage.restate_days(rows, path, D)
+    storage.overwrite_table(rows, str(tmp_path / "source"))
+    source = spark.read.parquet(str(tmp_path / "source"))
+    none = source.groupBy("sale_date").agg(F.sum("n").cast("int").alias("n")).where("n > 100").select("n", "sale_date")
+    storage.restate_days(none, path, [D[1]])
+    assert _days(spark, path) == [(D[0], 1)]
+
+
 def test_outputs_of_two_exports_stay_apart(spark):
     one = storage.output_folder(spark, "/data/one", "members")
     assert one == storage.output_folder(spark, "/data/one/", "members")
