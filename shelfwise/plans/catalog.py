@@ -622,7 +622,9 @@ def stream_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.plans import storage
     from shelfwise.streaming import day_facts
 
-    return day_facts.stream_store_sales(spark, folder, storage.output_folder(spark, folder, "store-fact-stream"))
+    path = storage.output_folder(spark, folder, "store-fact-stream")
+    with storage.resumable_run(spark, folder, path) as run:
+        return day_facts.stream_store_sales(spark, folder, f"{path}/{run}")
 
 
 def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -630,7 +632,9 @@ def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.plans import storage
     from shelfwise.streaming import day_facts
 
-    return day_facts.stream_product_sales(spark, folder, storage.output_folder(spark, folder, "product-fact-stream"))
+    path = storage.output_folder(spark, folder, "product-fact-stream")
+    with storage.resumable_run(spark, folder, path) as run:
+        return day_facts.stream_product_sales(spark, folder, f"{path}/{run}")
 
 
 def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -638,7 +642,8 @@ def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.plans import refresh, storage
 
     path = storage.output_folder(spark, folder, "product-history")
-    refresh.backfill_product_fact(_src(spark, folder), path, HISTORY_START, HISTORY_END)
+    with storage.resumable_run(spark, folder, path) as run:
+        refresh.backfill_product_fact(_src(spark, folder), path, HISTORY_START, HISTORY_END, run=run)
     return refresh.read_product_fact(spark, path)
 
 

@@ -20,7 +20,8 @@ import datetime as dt
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,41 @@ def output_folder(spark: SparkSession, folder: str, label: str) -> str:
     return f"{work_root(spark).rstrip('/')}/published/{export}/{label}"
 
 
+def source_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of all files in ``folder``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    files = []
+    while listed.hasNext():
+        file = listed.next()
+        files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+
+
+@contextmanager
+def resumable_run(spark: SparkSession, folder: str, path: str) -> Iterator[str]:
+    """The name of the run that builds ``path`` from the export in ``folder``.
+
+    A run that stopped half-way goes on if the export still has the same files.  After a finished
+    run, or with other files, a new one starts.  Runs are recorded in ``<path>_runs``.
+    """
+    record, state = f"{path.rstrip('/')}_runs", source_state(spark, folder)
+    schema = "run string, state string, finished boolean, at timestamp"
+
+    def note(run: str, finished: bool) -> None:
+        append_table(spark.createDataFrame([(run, state, finished, dt.datetime.now(dt.timezone.utc))], schema), record)
+
+    runs = read_table_or_none(spark, record)
+    last = None if runs is None else runs.orderBy(F.desc("at")).first()
+    if last is not None and not last["finished"] and last["state"] == state:
+        run = last["run"]
+    else:
+        run = uuid.uuid4().hex[:12]
+        note(run, False)
+    yield run
+    note(run, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint directory (survives executor loss)."""
     work_root(df.sparkSession)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import tempfile
 
-from shelfwise.plans import refresh
+import pytest
+
+from shelfwise.plans import catalog, refresh, storage
 from shelfwise.sources.tables import read_sources
 
 
@@ -21,3 +24,37 @@ def test_backfill_resumes_without_gaps_or_doubles(spark, odd_dir):
     assert refresh.backfill_product_fact(src, path, start, end, batch_days=30) == 3
     assert refresh.backfill_product_fact(src, path, start, end, batch_days=30) == 0
     assert _rows(refresh.read_product_fact(spark, path)) == _rows(refresh.product_fact_rows(src, start, end))
+
+
+def test_finished_backfill_sees_changed_documents(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(catalog, "HISTORY_START", dt.date(2026, 11, 1))
+    monkeypatch.setattr(catalog, "HISTORY_END", dt.date(2026, 11, 7))
+    export = tempfile.mkdtemp(prefix="shelfwise-export-") + "/export"
+    shutil.copytree(small_dir, export)
+    assert catalog.fact_history_backfill(spark, export).count() > 0
+    lines = spark.read.parquet(f"{small_dir}/invoice_lines.parquet")
+    returns = spark.read.parquet(f"{small_dir}/return_lines.parquet")
+    for name, rows in (("invoice_lines", lines), ("return_lines", returns)):
+        rows.limit(0).toPandas().to_parquet(f"{export}/{name}.parquet")
+    assert catalog.fact_history_backfill(spark, export).count() == 0
+
+
+def test_only_stopped_runs_over_the_same_files_go_on(spark):
+    work = tempfile.mkdtemp(prefix="shelfwise-runs-")
+    export, path = f"{work}/export", f"{work}/table"
+    spark.range(1).write.parquet(export)
+    seen = []
+
+    def run(stops):
+        with storage.resumable_run(spark, export, path) as name:
+            seen.append(name)
+            if stops:
+                raise InterruptedError
+
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            run(stops=True)
+    spark.range(2).write.mode("append").parquet(export)
+    run(stops=False)
+    run(stops=False)
+    assert seen[0] == seen[1] and len(set(seen)) == 3
