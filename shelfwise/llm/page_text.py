@@ -48,6 +48,8 @@ ASIDE_WORDS = frozenset(
     "subscribe toolbar widget".split()
 )
 MAIN_TAGS = frozenset(("article", "main"))
+#: Elements around the whole page; their names describe its layout.
+PAGE_TAGS = frozenset(("html", "body"))
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
@@ -70,6 +72,7 @@ class _Element:
     style: str
     aside: bool
     main: bool
+    at: int = -1
     children: list[str] = field(default_factory=list)
 
 
@@ -89,8 +92,27 @@ def _names(attributes: str) -> set[str]:
 
 
 def blocks(page: str | None) -> list[Block]:
-    """The blocks of text of a page, in order, without those that are no main text by tag or name."""
+    """The blocks of text of a page, in order, without those that are no main text by tag or name.
+
+    Names don't count for elements around a main element.  They count for those around an
+    article only if there is main text elsewhere: readers' comments are often articles, too.
+    """
     page = page or ""
+    around: dict[str, set[int]] = {tag: set() for tag in MAIN_TAGS}
+    out = _blocks(page, frozenset(), around)
+    if around["main"]:
+        out = _blocks(page, frozenset(around["main"]), around)
+    if around["article"] and not any(b.main for b in out):
+        out = _blocks(page, frozenset(around["main"] | around["article"]), around)
+    inside = [b for b in out if b.main]
+    return inside or out
+
+
+def _blocks(page: str, wrappers: frozenset[int], around: dict[str, set[int]]) -> list[Block]:
+    """All blocks outside of asides; names of the elements that start at ``wrappers`` don't count.
+
+    Where main and article elements lie in asides, the starts of the elements around them are added to ``around``.
+    """
     root = _Element("", "", False, False)
     opened, out, line = [root], [], []
 
@@ -121,8 +143,8 @@ def blocks(page: str | None) -> list[Block]:
             if tag == "br" and not opened[-1].aside:
                 line.append(" ")
             names = _names(token[4]) if token[4] and not token[2] and tag not in VOID else ()
-            if not ASIDE_WORDS.isdisjoint(names):
-                opened.append(_Element(tag, opened[-1].style, True, opened[-1].main))
+            if not ASIDE_WORDS.isdisjoint(names) and token.start() not in wrappers:
+                opened.append(_Element(tag, opened[-1].style, True, opened[-1].main, token.start()))
             elif token[2] and opened[-1].tag == tag:
                 opened.pop()
             elif not token[2] and opened[-1].tag == tag and opened[-1].aside:
@@ -141,15 +163,18 @@ def blocks(page: str | None) -> list[Block]:
         above = opened[-1]
         name = ".".join([tag, *sorted(names)])
         above.children.append(name)
-        aside = above.aside or tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(names)
-        opened.append(_Element(tag, f"{above.style}>{name}", aside, above.main or tag in MAIN_TAGS or "main" in names))
+        named = tag not in PAGE_TAGS and token.start() not in wrappers and not ASIDE_WORDS.isdisjoint(names)
+        aside = above.aside or tag in ASIDE_TAGS or named
+        main = above.main or tag in MAIN_TAGS or "main" in names
+        opened.append(_Element(tag, f"{above.style}>{name}", aside, main, token.start()))
+        if aside and tag in MAIN_TAGS:
+            around[tag].update(e.at for e in opened)
         if token[4].rstrip().endswith("/") and tag in ("svg", "iframe"):
             opened.pop()
     if not opened[-1].aside:
         line.append(page[at:])
     close_block()
-    inside = [b for b in out if b.main]
-    return inside or out
+    return out
 
 
 def _key(text: str) -> int:

@@ -40,3 +40,16 @@ def test_style_tree_drops_what_a_site_repeats(spark):
 @pytest.mark.parametrize("page", ["<", "<p", "</p></p>", "<!--", "<script>", "<p>" * 3000 + "deep", "<div>" * 3000 + "deep"])
 def test_broken_pages(page):
     assert [b.text for b in blocks(page)] in ([], [page], ["deep"])
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='no-sidebar'><p>Text</p><div class='sidebar'>Side</div></body>",
+        "<div id='page-with-sidebar'><article><p>Text</p><p class='share'>Share</p></article><div class='ad'>Buy</div></div>",
+        "<div class='widget'><main class='header-fixed'><p>Text</p></main></div>",
+        "<article><p>Text</p></article><div id='comments'><article class='comment'>Me too!</article></div>",
+    ],
+)
+def test_names_of_wrappers_keep_the_text(page):
+    assert [b.text for b in blocks(page)] == ["Text"]
