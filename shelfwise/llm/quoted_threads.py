@@ -2,8 +2,8 @@
 
 Lines that begin with ``>`` quote an earlier message; each further ``>`` is one
 level deeper.  Every quoted passage is normalised and hashed, and joined to the
-message of the same thread that says just that.  The least deep passage with an original
-names the message replied to.
+message of the same thread that says just that, or else to one with a paragraph or line in
+common.  The least deep passage with an original names the message replied to.
 """
 
 from __future__ import annotations
@@ -53,15 +53,26 @@ def _key(text: str) -> int | None:
     return xxhash.xxh64_intdigest(" ".join(words).encode()) - (1 << 63) if words else None
 
 
+def _parts(text: str) -> dict[int, int]:
+    """Keys of the text, its paragraphs and its lines, with their numbers of words."""
+    parts = [text, *re.split(r"\n\s*\n", text), *text.split("\n")]
+    return {key: len(part.split()) for part in parts if (key := _key(part)) is not None}
+
+
 def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for thread, message, role, text in batch.itertuples(index=False):
             (_, own), *quoted = passages(text)
-            keys = [(n, key) for n, x in quoted if (key := _key(x)) is not None]
-            rows.append((thread, message, role, own, _key(own), [{"level": n, "said": key} for n, key in keys]))
-        out = pd.DataFrame(rows, columns=["thread", "message", "role", "text", "said", "quotes"])
-        yield out.astype({"thread": "Int64", "message": "Int64", "said": "Int64"})
+            quotes = [
+                {"level": n, "said": key, "whole": key == _key(x), "words": words}
+                for n, x in quoted
+                for key, words in _parts(x).items()
+            ]
+            said = [{"said": key, "whole": key == _key(own)} for key in _parts(own)]
+            rows.append((thread, message, role, own, said, quotes))
+        out = pd.DataFrame(rows, columns=["thread", "message", "role", "text", "parts", "quotes"])
+        yield out.astype({"thread": "Int64", "message": "Int64"})
 
 
 def conversations(
@@ -76,7 +87,8 @@ def conversations(
     Adds ``reply_to`` (the message replied to, null for a first one), ``first_message`` (where the
     conversation starts) and ``depth`` (replies since then).  Sorted by thread, ``first_message``,
     ``depth`` and message, every reply comes after what it answers.  Only earlier messages of the thread can be
-    originals; of several with one text, the first is taken.  A null text is empty.  A row with a null
+    originals; of several with one text, the first is taken.  Where no whole message is quoted,
+    the longest quoted paragraph or line decides.  A null text is empty.  A row with a null
     thread or number starts a conversation of its own, and repeated rows stay.
     """
     parsed = staged(
@@ -87,18 +99,26 @@ def conversations(
             F.col(text_column).alias("text"),
         ).mapInPandas(
             _parsed,
-            "thread long, message long, role string, text string, said long, quotes array<struct<level: int, said: long>>",
+            "thread long, message long, role string, text string, parts array<struct<said: long, whole: boolean>>, "
+            "quotes array<struct<level: int, said: long, whole: boolean, words: int>>",
         ),
         "messages",
     )
-    originals = parsed.where("message is not null and said is not null").groupBy("thread", "said")
-    originals = staged(originals.agg(F.min("message").alias("original")), "originals")
+    said = parsed.where("message is not null").select("thread", "message", F.explode("parts").alias("part"))
+    originals = said.groupBy("thread", "part.said").agg(
+        F.min(F.when(F.col("part.whole"), F.col("message"))).alias("message_said"), F.min("message").alias("part_said")
+    )
+    originals = staged(originals, "originals")
     quotes = parsed.select("thread", "message", F.explode("quotes").alias("quote")).select("thread", "message", "quote.*")
+    in_full = F.col("whole") & F.coalesce(F.col("message_said") < F.col("message"), F.lit(False))
+    rank = F.struct("level", ~F.col("in_full"), F.when(~F.col("in_full"), -F.col("words")), -F.col("original"))
     places = (
         quotes.join(originals, ["thread", "said"])
+        .withColumn("in_full", in_full)
+        .withColumn("original", F.when(F.col("in_full"), F.col("message_said")).otherwise(F.col("part_said")))
         .where("original < message")
         .groupBy("thread", "message")
-        .agg(F.min_by("original", F.struct("level", -F.col("original"))).alias("reply_to"))
+        .agg(F.min_by("original", rank).alias("reply_to"))
         .withColumn("top", F.col("reply_to"))
         .withColumn("depth", F.lit(1))
         .withColumn("open", F.lit(True))

@@ -44,6 +44,19 @@ def test_replies_follow_their_originals(spark):
     assert conversations(table.limit(0)).count() == 0
 
 
+def test_quoted_parts_name_the_original(spark):
+    plan = "Hi all\n\nWe meet on Monday at noon.\nBring the plans.\n\nWho cooks?"
+    rows = [
+        (1, 0, "user", "Hi all"),
+        (1, 1, "user", plan),
+        (1, 2, "user", "> We meet on Monday at noon.\n> Bring the plans.\nFine."),
+        (1, 3, "user", "> Hi all\n>\n> We meet on Monday at noon.\nCan't.\n> Who cooks?\nI do."),
+        (1, 4, "user", "> I do.\nThanks"),
+    ]
+    got = {r["turn"]: r["reply_to"] for r in conversations(spark.createDataFrame([(*r, 9) for r in rows], SCHEMA)).collect()}
+    assert got == {0: None, 1: None, 2: 1, 3: 1, 4: 3}
+
+
 def test_long_thread(spark):
     rows = [(1, i, "user", (f"> message {i - 1}\n" if i else "") + f"message {i}", 0) for i in range(40)]
     got = {r["turn"]: (r["first_message"], r["depth"]) for r in conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
