@@ -21,8 +21,14 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
+#: Hexadecimal digits that may be a key, in either letter case.
+HEX_KEY = re.compile(r"[0-9A-Fa-f]{32,}")
+#: White space and slashes as they stand in JSON and source strings.
+ESCAPED = re.compile(r"\\+(?:[nrt]|(?=/))")
 #: A text form of a key between its two marker lines.
-ARMOURED = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+ARMOURED = re.compile(
+    rf"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|{ESCAPED.pattern})+)-----END \1-----"
+)
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 
@@ -94,11 +100,10 @@ def find_secrets(text: str | None) -> list[Span]:
     if any(word in small for word in ASSIGN_WORDS):
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
-    for m in HEX.finditer(text):
-        found.append(("hex", *m.span()))
-        if is_private_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
-            found.append(("key", *m.span()))
-    armoured = [m.span() for m in ARMOURED.finditer(text) if is_private_key(_decoded(m[2]) or b"")]
+    found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    digits = {m.span() for pattern in (HEX, HEX_KEY) for m in pattern.finditer(text)}
+    found += [("key", a, b) for a, b in digits if is_private_key(bytes.fromhex(text[a : b - (b - a) % 2]))]
+    armoured = [m.span() for m in ARMOURED.finditer(text) if is_private_key(_decoded(ESCAPED.sub("", m[2])) or b"")]
     found += [("key", *span) for span in armoured]
     for m in ENCODED.finditer(text):
         if not any(a <= m.start() < b for a, b in armoured) and is_private_key(_decoded(m[0]) or b""):

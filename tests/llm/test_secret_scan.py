@@ -40,6 +40,9 @@ def test_encoded_keys_are_parsed():
     assert ("key", 0, len(body)) in find_secrets(body)
     assert find_secrets(base64.b64encode(b"just some words, long enough to look like a key").decode()) == []
     assert [kind for kind, _, _ in find_secrets(RSA_LIKE.hex())] == ["hex", "key"]
+    assert ("key", 0, 2 * len(RSA_LIKE)) in find_secrets(RSA_LIKE.hex().upper())
+    for text in (json.dumps({"private_key": block}), json.dumps(json.dumps({"private_key": block.replace("\n", "\r\n")}))):
+        assert ("key", text.index("-----BEGIN"), text.rindex("-----") + 5) in find_secrets(text)
 
 
 def test_signed_tokens_need_a_header():
