@@ -1,8 +1,8 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: a word with digits, a capitalised word and a unit after
-a number each turn into a placeholder of their type.  Windows of template words
-are hashed and joined.  Windows that lie on one alignment of a document with an
+a number each turn into a placeholder of their type.  Windows of template words,
+and of the words themselves in lower case, are hashed and joined.  Windows that lie on one alignment of a document with an
 item are then taken together: the item counts as leaked if enough of its windows
 are there and its slots are filled consistently, so that one value of the
 question always stands for one value in the document.
@@ -10,6 +10,8 @@ question always stands for one value in the document.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,24 +43,29 @@ def _template(plain: Column) -> Column:
 
 
 def _words(df: DataFrame, text: str) -> DataFrame:
+    """The words of a text in lower case, ``plain``, and as a template."""
     df = df.withColumn("plain", _plain(text))
-    return df.withColumn("template", F.split(_template(F.col("plain")), " ")).withColumn("plain", F.split("plain", " "))
+    template = F.split(_template(F.col("plain")), " ")
+    return df.withColumn("template", template).withColumn("plain", F.split(F.lower("plain"), " "))
 
 
-def _starts(window_words: int) -> Column:
-    """The first positions (from 1) of the template's windows."""
-    last = F.size("template") - window_words + 1
+def _starts(width: int | Column) -> Column:
+    """The first positions (from 1) of windows of ``width`` words."""
+    last = F.size("plain") - width + 1
     return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _windows(df: DataFrame, window_words: int) -> DataFrame:
-    """A row for each window, with its words and hash."""
-    return (
-        df.withColumn("start", F.explode(_starts(window_words)))
-        .withColumn("plain", F.slice("plain", F.col("start"), window_words))
-        .withColumn("template", F.slice("template", F.col("start"), window_words))
-        .withColumn("hash", F.xxhash64("template"))
-    )
+def _is_slot(word: Column) -> Column:
+    return word.isin(NUMBER, NAME, UNIT)
+
+
+def _windows(df: DataFrame, width: int | Column, window_words: int) -> DataFrame:
+    """Rows for each window: its words as they are and, if it has ``window_words``, as a template, with their hash."""
+    width = F.lit(width) if isinstance(width, int) else width
+    said, template = (F.slice(c, F.col("start"), width) for c in ("plain", "template"))
+    df = df.withColumn("start", F.explode(_starts(width))).withColumn("said", said).withColumn("as_template", template)
+    forms = F.when(width == window_words, F.array_distinct(F.array("said", "as_template"))).otherwise(F.array("said"))
+    return df.withColumn("words", F.explode(forms)).withColumn("hash", F.xxhash64("words"))
 
 
 def leaked_items(
@@ -74,43 +81,57 @@ def leaked_items(
     """One row for each document and benchmark item that stands in it.
 
     ``share`` is the part of the item's windows found on one alignment, at least
-    ``min_share``.  Null texts count as empty.  Rows with a null id, and items with under
-    ``window_words`` words or with hardly a word besides placeholders, match nothing.
+    ``min_share``: of all windows, or of those whose template tells enough, whichever is more.
+    An item with under ``window_words`` words is one window and must stand there word for word,
+    in any letter case.  Null texts count as empty.  Rows with a null id match nothing.
     Repeated rows count once.
     """
     docs = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).where("doc is not null")
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
     items = items.where("item is not null").distinct()
 
-    plain_words = F.size(F.filter("template", lambda w: ~w.isin(NUMBER, NAME, UNIT)))
-    known = _windows(_words(items, "text"), window_words).where(plain_words >= MIN_PLAIN_WORDS)
-    known = staged(known.select("item", "hash", "start", "plain", "template"), "item-windows")
+    items = _words(items, "text").where(F.col("plain")[0] != "").withColumn("width", F.least(F.size("plain"), F.lit(window_words)))
+    # A template with hardly a word besides placeholders would match anything.
+    telling = F.size(F.filter("as_template", lambda w: ~_is_slot(w))) >= MIN_PLAIN_WORDS
+    known = _windows(items, F.col("width"), window_words).withColumn("telling", telling)
+    known = known.where(F.col("telling") | ~F.exists("words", _is_slot))
+    known = staged(known.select("item", "width", "hash", "start", "words", F.col("said").alias("asked"), "telling"), "item-windows")
     hashes = broadcast_if_small(staged(known.select("hash").distinct(), "item-hashes"), MAX_BROADCAST_WINDOWS)
+    short = sorted(r[0] for r in known.where(F.col("width") < window_words).select("width").distinct().collect())
+
+    def hashed(words: str, width: int) -> Column:
+        return F.transform(_starts(width), lambda i: F.xxhash64(F.slice(words, i, width)))
 
-    hashed = F.transform(_starts(window_words), lambda i: F.xxhash64(F.slice("template", i, window_words)))
-    found = docs.select("doc", F.split(_template(_plain("text")), " ").alias("template"))
-    found = found.select("doc", F.explode(hashed).alias("hash")).join(hashes, "hash", "left_semi")
+    found = _words(docs, "text").select("doc", "plain", "template")
+    every = [hashed("template", window_words), *(hashed("plain", width) for width in (window_words, *short))]
+    found = found.select("doc", F.explode(F.concat(*every)).alias("hash")).join(hashes, "hash", "left_semi")
     suspects = staged(found.select("doc").distinct(), "suspects")
 
-    passages = _windows(_words(docs.join(suspects, "doc", "left_semi"), "text"), window_words)
-    passages = passages.select("doc", "hash", F.col("start").alias("at"), F.col("plain").alias("said"), "template")
-    slots = F.filter(F.arrays_zip("template", "plain", "said"), lambda w: w["template"].isin(NUMBER, NAME, UNIT))
+    texts = _words(docs.join(suspects, "doc", "left_semi"), "text")
+    passages = [_windows(texts, width, window_words) for width in (window_words, *short)]
+    passages = reduce(DataFrame.unionByName, passages).select("doc", "hash", F.col("start").alias("at"), "said", "words")
+    slots = F.filter(F.arrays_zip("words", "asked", "said"), lambda w: _is_slot(w["words"]))
     aligned = (
-        passages.join(known, ["hash", "template"])
-        .withColumn("slots", F.transform(slots, lambda w: F.struct(w["plain"].alias("asked"), w["said"].alias("said"))))
+        passages.join(known, ["hash", "words"])
+        .withColumn("slots", F.transform(slots, lambda w: F.struct(w["asked"].alias("asked"), w["said"].alias("said"))))
         .groupBy("doc", "item", (F.col("at") - F.col("start")).alias("offset"))
         .agg(
             F.count_distinct("start").alias("windows"),
+            F.count_distinct(F.when(F.col("telling"), F.col("start"))).alias("telling_windows"),
             F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
         )
     )
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"])))
-    totals = known.groupBy("item").agg(F.count_distinct("start").alias("total"))
+    totals = known.groupBy("item").agg(
+        F.count_distinct("start").alias("total"),
+        F.count_distinct(F.when(F.col("telling"), F.col("start"))).alias("telling_total"),
+    )
+    share = F.greatest(F.col("windows") / F.col("total"), F.col("telling_windows") / F.nullif("telling_total", F.lit(0)))
     return (
         aligned.where(consistent)
         .join(totals, "item")
         .groupBy("doc", "item")
-        .agg(F.max(F.col("windows") / F.col("total")).alias("share"))
+        .agg(F.max(share).alias("share"))
         .where(F.col("share") >= min_share)
         .select(F.col("doc").alias(id_column), F.col("item").alias(item_column), "share")
     )

@@ -31,3 +31,12 @@ def test_one_value_must_stand_for_one_value(docs, spark):
     items = spark.createDataFrame([(1, asked)], "item_id long, text string")
     rows = [(1, asked.replace("7", "9")), (2, asked.replace("7", "8", 1))]
     assert [r["doc_id"] for r in leaked_items(docs(rows), items).collect()] == [1]
+
+
+def test_exact_copies_in_any_case_and_of_any_length(docs, spark):
+    asked = [QUESTION, "What is 7 times 8?", "Add 12 34 56 78 90 11 22 33 44 55", "Who wrote Faust?"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    rows = [(10 * i + k, f"see: {text} ok") for i, q in enumerate(asked) for k, text in enumerate((q, q.lower(), q.upper()))]
+    rows += [(90, "What is 7 times 9?"), (91, "Add 12 34 56 79 90 11 22 34 44 55")]
+    got = {(r["doc_id"], r["item_id"]) for r in leaked_items(docs(rows), items).collect()}
+    assert got == {(10 * i + k, i) for i in range(4) for k in range(3)}
