@@ -16,9 +16,12 @@ from shelfwise.llm import (
     quality,
     repeated_passages,
     secret_scan,
+    sharding,
     simhash,
+    source_divergence,
     source_mix,
     vantage_trees,
+    whitening,
 )
 
 #: Texts that score less are rejected.
@@ -32,6 +35,9 @@ MAX_EPOCHS = 2.0
 QUERY_STEP = 20
 #: Findings of these kinds are the base of the secret report.
 BASE_KINDS = ("assign", "access", "hex")
+SHARDS = 40
+#: Bytes that a document takes in a shard beside its text.
+HEADER_BYTES = 16
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +113,29 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     digest = F.sha2(_listed(_of_kinds(*BASE_KINDS)), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
+
+
+def divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words lie from those of the others in its language, and which terms set it apart."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of each document in a shuffled corpus; shards differ by one document at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + HEADER_BYTES).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    return sharding.shuffle_into_shards(docs, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened components of each vector, one to a row."""
+    white = whitening.whiten(_table(spark, folder, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return white.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", parts).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
