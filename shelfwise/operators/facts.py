@@ -35,6 +35,10 @@ from shelfwise.sources.conform import DateLike
 from shelfwise.sources.tables import Sources
 
 
+#: Kinds of ledger lines.
+SALE, CANCELLED, RETURN = "sale", "cancelled", "return"
+
+
 def _m(c: Column) -> Column:
     return c.cast(MONEY_TYPE)
 
@@ -158,21 +162,11 @@ def valued_return_lines(
     are semi-joined into the line scan first.
     """
     rl = cf.completed_return_lines(return_docs, return_lines, start, end)
-    linked = rl.filter(F.col("invoice_id").isNotNull())
-    returned_ids = linked.select("invoice_id").distinct()
+    returned_ids = rl.filter(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
     inv = invoices.join(returned_ids, "invoice_id", "left_semi")
     lines = invoice_lines.join(returned_ids, "invoice_id", "left_semi")
-    priced = cf.invoice_lines_of(lines, inv, include_cancelled=True)
-    per_sku = priced.groupBy("invoice_id", "sku").agg(
-        F.sum("net").alias("orig_net"), F.sum("quantity").alias("orig_qty")
-    )
-    linked_v = linked.join(per_sku, ["invoice_id", "sku"]).withColumn(
-        "value", -ratio_round(F.col("orig_net") * F.col("quantity"), F.col("orig_qty"), 2)
-    )
-    unlinked_v = rl.filter(F.col("invoice_id").isNull()).withColumn(
-        "value", -(F.col("quantity") * F.col("price"))
-    )
-    cols = [
+    valued = value_returns(rl, cf.invoice_lines_of(lines, inv, include_cancelled=True))
+    return valued.filter("invoice_id is null or sold").select(
         "line_id",
         "return_code",
         "return_date",
@@ -181,9 +175,44 @@ def valued_return_lines(
         "seller_code",
         F.col("invoice_id").isNotNull().alias("linked"),
         _m(-F.col("quantity")).alias("qty"),
-        _m(F.col("value")).alias("value"),
-    ]
-    return linked_v.select(*cols).unionByName(unlinked_v.select(*cols))
+        "value",
+    )
+
+
+def value_returns(returned: DataFrame, priced: DataFrame) -> DataFrame:
+    """Add ``value`` to return lines, what they take off sales, and ``sold``, whether the linked invoice has the SKU.
+
+    ``value`` is NULL where it has not.  ``priced`` holds the lines of (at least) the linked invoices, of any status, with their prorated net.
+    """
+    per_sku = priced.groupBy("invoice_id", "sku").agg(
+        F.sum("net").alias("orig_net"), F.sum("quantity").alias("orig_qty"), F.lit(True).alias("sold")
+    )
+    original = -ratio_round(F.col("orig_net") * F.col("quantity"), F.col("orig_qty"), 2)
+    value = F.when(F.col("invoice_id").isNull(), -(F.col("quantity") * F.col("price"))).otherwise(original)
+    return returned.join(per_sku, ["invoice_id", "sku"], "left").withColumn("value", _m(value)).drop("orig_net", "orig_qty")
+
+
+def returns_with_invoice(
+    return_docs: DataFrame,
+    return_lines: DataFrame,
+    invoices: DataFrame,
+    invoice_lines: DataFrame,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
+) -> DataFrame:
+    """Completed return lines with ``invoice_known`` (a linked invoice that is not cancelled) and its number of SKUs."""
+    rl = cf.completed_return_lines(return_docs, return_lines, start, end)
+    ids = rl.filter(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
+    linked = invoices.join(ids, "invoice_id", "left_semi")
+    sold = cf.sale_lines(invoice_lines.join(ids, "invoice_id", "left_semi"), linked)
+    return with_invoice(rl, cf.current_invoices(linked), sold)
+
+
+def with_invoice(returned: DataFrame, current: DataFrame, sold: DataFrame) -> DataFrame:
+    """Add ``invoice_known`` and ``invoice_skus`` from current invoices and sale lines, at least the linked ones."""
+    known = current.filter(~F.col("cancelled")).select("invoice_id", F.lit(True).alias("invoice_known"))
+    skus = sold.groupBy("invoice_id").agg(F.count_distinct("sku").cast("int").alias("invoice_skus"))
+    return returned.join(known.join(skus, "invoice_id", "left"), "invoice_id", "left")
 
 
 def return_reversals(
@@ -204,26 +233,25 @@ def return_reversals(
     linked return whose invoice is missing or cancelled is left out
     entirely (the intraday rule).
     """
-    rl = cf.completed_return_lines(return_docs, return_lines, start, end)
-    per_ret = rl.groupBy("return_code", "invoice_id", "store_id", "return_date").agg(
+    lines = returns_with_invoice(return_docs, return_lines, invoices, invoice_lines, start, end)
+    return reversals_of_lines(lines, known_invoices_only)
+
+
+def reversals_of_lines(lines: DataFrame, known_invoices_only: bool = False) -> DataFrame:
+    """``return_reversals`` from the lines of ``returns_with_invoice``."""
+    per_ret = lines.groupBy("return_code", "invoice_id", "store_id", "return_date").agg(
         F.count_distinct("sku").alias("n_sku"),
         F.sum("quantity").alias("q"),
         F.sum(F.col("quantity") * F.col("price")).alias("v"),
         F.min_by("seller_code", "line_id").alias("seller_code"),
+        F.max("invoice_skus").alias("inv_skus"),
+        F.max("invoice_known").alias("known"),
     )
-    ids = per_ret.filter(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
-    sold = cf.sale_lines(
-        invoice_lines.join(ids, "invoice_id", "left_semi"), invoices.join(ids, "invoice_id", "left_semi")
-    )
-    inv_skus = sold.groupBy("invoice_id").agg(F.count_distinct("sku").alias("inv_skus"))
-    j = per_ret.join(inv_skus, "invoice_id", "left")
     if known_invoices_only:
-        known = cf.current_invoices(invoices.join(ids, "invoice_id", "left_semi")).filter(~F.col("cancelled"))
-        j = j.join(known.select("invoice_id", F.lit(True).alias("_known")), "invoice_id", "left")
-        j = j.filter(F.col("invoice_id").isNull() | F.col("_known"))
+        per_ret = per_ret.filter(F.col("invoice_id").isNull() | F.col("known"))
     full = F.col("invoice_id").isNull() | (F.col("inv_skus") == F.col("n_sku"))
     whole = F.when(full, F.lit(-1)).otherwise(F.lit(0))
-    return j.select(
+    return per_ret.select(
         "return_code",
         "return_date",
         "store_id",
@@ -236,6 +264,41 @@ def return_reversals(
     )
 
 
+# --------------------------------------------------------------------------
+# Lines of a range of days, from the stored ledger where there is one
+# --------------------------------------------------------------------------
+
+
+def _days(df: DataFrame, start: DateLike, end: DateLike, column: str = "sale_date") -> DataFrame:
+    return df.filter(F.col(column).between(F.lit(cf.as_date(start)), F.lit(cf.as_date(end))))
+
+
+def sold_lines(src: Sources, start: DateLike, end: DateLike, include_cancelled: bool = False) -> DataFrame:
+    """Sale lines of the days with their prorated net; with ``include_cancelled`` also those of cancelled invoices."""
+    columns = [
+        "line_id", "invoice_id", "store_id", "sale_date", "customer_code", F.col("customer_code").isNull().alias("is_anonymous"),
+        "sku", "quantity", "price", "subtotal", "seller_code", "net",
+    ]
+    if src.stored is None:
+        return cf.invoice_lines_of(src.invoice_lines, src.invoices, include_cancelled, start, end).select(*columns)
+    kinds = [SALE, CANCELLED] if include_cancelled else [SALE]
+    rows = _days(src.stored.ledger, start, end, "day").filter(F.col("kind").isin(kinds))
+    return rows.withColumnsRenamed({"day": "sale_date", "gross": "subtotal"}).select(*columns)
+
+
+def returned_lines(src: Sources, start: DateLike, end: DateLike) -> DataFrame:
+    """Completed return lines of the days, with what ``returns_with_invoice`` adds."""
+    if src.stored is None:
+        return returns_with_invoice(src.return_docs, src.return_lines, src.invoices, src.invoice_lines, start, end)
+    return lines_of_returns(_days(src.stored.ledger, start, end, "day"))
+
+
+def lines_of_returns(ledger: DataFrame) -> DataFrame:
+    """The return lines of a ledger with quantities as returned, not negated."""
+    rows = ledger.filter(F.col("kind") == RETURN).withColumnsRenamed({"document": "return_code", "day": "return_date"})
+    return rows.withColumn("quantity", _m(-F.col("quantity")))
+
+
 # --------------------------------------------------------------------------
 # Product fact
 # --------------------------------------------------------------------------
@@ -244,6 +307,9 @@ def return_reversals(
 def product_sales_core(src: Sources, start: DateLike, end: DateLike) -> DataFrame:
     """The product fact's grain and measures only: sale_date, store_id, sku,
     seller_code, quantity, net (no dimension lookups)."""
+    if src.stored is not None:
+        rows = _days(src.stored.product_sales, start, end)
+        return cf.without_locations(rows, src.stores, *cfg.BACK_OFFICE).select(*rows.columns)
     sales = cf.sale_lines(src.invoice_lines, src.invoices, start, end).select(
         "sale_date", "store_id", "sku", "seller_code", "quantity", "net"
     )
@@ -257,12 +323,21 @@ def product_sales_core(src: Sources, start: DateLike, end: DateLike) -> DataFram
         F.col("qty").alias("quantity"),
         F.col("value").alias("net"),
     )
-    both = cf.without_locations(sales.unionByName(rets), src.stores, *cfg.BACK_OFFICE)
-    return both.groupBy("sale_date", "store_id", "sku", "seller_code").agg(
+    return _sum_product_rows(cf.without_locations(sales.unionByName(rets), src.stores, *cfg.BACK_OFFICE))
+
+
+def _sum_product_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sale_date", "store_id", "sku", "seller_code").agg(
         _m(F.sum("quantity")).alias("quantity"), _m(F.sum("net")).alias("net")
     )
 
 
+def product_sales_of_ledger(ledger: DataFrame) -> DataFrame:
+    """The product fact's grain and measures from ledger lines, for all locations."""
+    counts = (F.col("kind") == SALE) | ((F.col("kind") == RETURN) & F.col("net").isNotNull())
+    return _sum_product_rows(ledger.filter(counts).withColumnRenamed("day", "sale_date"))
+
+
 def daily_product_sales(src: Sources, start: DateLike, end: DateLike) -> DataFrame:
     """Flagship fact per day x store x SKU x seller for [start, end].
 
@@ -393,21 +468,19 @@ def daily_store_sales(
     src: Sources, start: DateLike, end: DateLike, known_invoices_only: bool = False
 ) -> DataFrame:
     """Second core fact per day x store x seller for [start, end], net of returns."""
-    lines = cf.sale_lines(src.invoice_lines, src.invoices, start, end)
-    sales = store_sales_from_lines(lines)
-    rev = _reversal_rows(
-        return_reversals(
-            src.return_docs,
-            src.return_lines,
-            src.invoices,
-            src.invoice_lines,
-            start,
-            end,
-            known_invoices_only=known_invoices_only,
-        )
-    )
-    rows = cf.without_locations(sales.unionByName(rev), src.stores, *cfg.BACK_OFFICE)
-    return _sum_store_rows(rows)
+    if src.stored is not None and not known_invoices_only:
+        rows = _days(src.stored.store_sales, start, end)
+    else:
+        sales = store_sales_from_lines(sold_lines(src, start, end))
+        rows = sales.unionByName(_reversal_rows(reversals_of_lines(returned_lines(src, start, end), known_invoices_only)))
+    return _sum_store_rows(cf.without_locations(rows, src.stores, *cfg.BACK_OFFICE))
+
+
+def store_sales_of_ledger(ledger: DataFrame) -> DataFrame:
+    """The store fact from ledger lines, for all locations."""
+    sales = ledger.filter(F.col("kind") == SALE).withColumnsRenamed({"day": "sale_date", "gross": "subtotal"})
+    sales = store_sales_from_lines(sales.withColumn("is_anonymous", F.col("customer_code").isNull()))
+    return _sum_store_rows(sales.unionByName(_reversal_rows(reversals_of_lines(lines_of_returns(ledger))))).drop("month", "year")
 
 
 def intraday_store_sales(src: Sources, today: DateLike) -> DataFrame:

@@ -68,16 +68,15 @@ def _store_day_invoice_counts(invoices: DataFrame, first: dt.date, last: dt.date
 
 
 def category_only_baskets(
-    invoice_lines: DataFrame,
+    lines: DataFrame,
     invoices: DataFrame,
     products: DataFrame,
     targets: DataFrame,
     month: DateLike,
     categories: Sequence[str] = cfg.DEFAULT_BASKET_CATEGORIES,
 ) -> DataFrame:
-    """Sale lines of the month's baskets made only of the chosen top categories."""
+    """The month's sale ``lines`` of baskets made only of the chosen top categories."""
     first, last = cf.month_start(month), cf.month_end(month)
-    lines = cf.sale_lines(invoice_lines, invoices, first, last)
     chosen = cf.products_by_sku(products).filter(F.col("top_category").isin(*categories)).select(
         "sku", F.lit(True).alias("_ok")
     )
@@ -193,16 +192,15 @@ def seller_daily_feed(store_fact: DataFrame, commission: DataFrame, bonus: DataF
 
 
 def basket_line_detail(
-    invoice_lines: DataFrame,
+    lines: DataFrame,
     invoices: DataFrame,
     products: DataFrame,
     stock_daily: DataFrame,
     stores: DataFrame,
     month: DateLike,
 ) -> DataFrame:
-    """Sale lines of fully known baskets with basket units, price, DC cost and division."""
+    """The month's sale ``lines`` of fully known baskets with basket units, price, DC cost and division."""
     first, last = cf.month_start(month), cf.month_end(month)
-    lines = cf.sale_lines(invoice_lines, invoices, first, last)
     items = cf.products_by_sku(products).select("sku", "list_price", "division", F.lit(True).alias("_known"))
     l = lines.join(items, "sku", "left")
     per_inv = Window.partitionBy("invoice_id")
@@ -247,20 +245,17 @@ def _buyer_key_parts(lines: DataFrame) -> DataFrame:
     )
 
 
-def sku_customer_reach(invoice_lines: DataFrame, invoices: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    """Distinct buyers (each anonymous invoice its own) and gross revenue per SKU."""
-    lines = _buyer_key_parts(cf.sale_lines(invoice_lines, invoices, start, end))
-    return lines.groupBy("sku").agg(
+def sku_customer_reach(lines: DataFrame) -> DataFrame:
+    """Distinct buyers (each anonymous invoice its own) and gross revenue per SKU of the sale lines."""
+    return _buyer_key_parts(lines).groupBy("sku").agg(
         (F.count_distinct("_member") + F.count_distinct("_anon_invoice")).cast("bigint").alias("buyers"),
         F.sum("subtotal").cast(MONEY_TYPE).alias("gross"),
     )
 
 
-def approx_sku_customer_reach(
-    invoice_lines: DataFrame, invoices: DataFrame, start: DateLike, end: DateLike, log_buckets: int = 14
-) -> DataFrame:
+def approx_sku_customer_reach(lines: DataFrame, log_buckets: int = 14) -> DataFrame:
     """sku_customer_reach with estimates from sketches in place of exact distinct counts."""
-    lines = _buyer_key_parts(cf.sale_lines(invoice_lines, invoices, start, end))
+    lines = _buyer_key_parts(lines)
     buyers = [F.hll_sketch_estimate(F.hll_sketch_agg(c, log_buckets)) for c in ("_member", "_anon_invoice")]
     return lines.groupBy("sku").agg(
         (buyers[0] + buyers[1]).cast("double").alias("buyers_est"),
@@ -310,8 +305,7 @@ def profit_history_range(as_of: DateLike) -> tuple[dt.date, dt.date]:
 
 def product_profit_history(
     fact: DataFrame,
-    invoice_lines: DataFrame,
-    invoices: DataFrame,
+    lines: DataFrame,
     return_docs: DataFrame,
     return_lines: DataFrame,
     start: DateLike,
@@ -319,7 +313,7 @@ def product_profit_history(
 ) -> DataFrame:
     """Day x SKU x store quantity, revenue, profit and distinct buyers for [start, end].
 
-    Buyers come from the invoice lines of that day, store and SKU (any invoice
+    Buyers come from the invoice ``lines`` of that day, store and SKU (any invoice
     status), leaving out a line when a return linked to its invoice has a line
     of the same SKU and quantity; all anonymous buyers together count as one.
     """
@@ -328,7 +322,6 @@ def product_profit_history(
         F.sum("net").cast(MONEY_TYPE).alias("revenue"),
         F.sum("profit").cast(MONEY_TYPE).alias("profit"),
     )
-    lines = cf.invoice_lines_of(invoice_lines, invoices, include_cancelled=True, start=start, end=end)
     rdocs = return_docs.select(norm_code("return_code").alias("return_code"), "invoice_id").filter(
         F.col("invoice_id").isNotNull()
     ).dropDuplicates(["return_code"])

@@ -1,13 +1,13 @@
-"""Named reports: one callable per report, taking (spark, folder).
+"""Named reports: one callable per report, taking (spark, folder) and the run date.
 
 Each callable reads the raw exports of ``folder`` (``<folder>/<table>.parquet``)
 with their declared schemas, applies the report's default parameters and
-returns the report as a lazy DataFrame.  Jobs that write tables (validation,
-freshness history, streaming) write under the session's work folder and
-return what they wrote, read back.
+returns the report as a lazy DataFrame.  Sales come from the stored ledger and facts of the
+export, which the first report after new documents brings up to date.  Jobs that write tables
+write under the session's work folder and return what they wrote, read back.
 
-Default run date: ``AS_OF`` (the export's run date); ``Y`` is the day
-before and ``MONTH`` its calendar month.
+A report for the run date ``as_of`` covers the days before it: ``_yesterday`` is the last one
+and ``_month`` its calendar month.
 """
 
 from __future__ import annotations
@@ -17,23 +17,37 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import facts
-from shelfwise.sources.tables import read_sources
+from shelfwise.operators import assortment, audit, customers, facts, inventory, marketing, replenishment, reports, targets
+from shelfwise.plans import refresh, sales_store, storage
+from shelfwise.sources import conform as cf
+from shelfwise.sources.tables import Sources, read_sources
+from shelfwise.streaming import day_facts
 
+#: The run date of the export at hand; the nightly run passes its own.
 AS_OF = dt.date(2026, 12, 1)
-Y = AS_OF - dt.timedelta(days=1)
-MONTH = dt.date(2026, 11, 1)
 HISTORY_START = dt.date(2025, 1, 1)
+HISTORY_END = AS_OF - dt.timedelta(days=1)
 
 
-def _src(spark: SparkSession, folder: str):
-    return read_sources(spark, folder)
+def _yesterday(as_of: dt.date) -> dt.date:
+    return as_of - dt.timedelta(days=1)
+
+
+def _month(as_of: dt.date) -> dt.date:
+    return _yesterday(as_of).replace(day=1)
+
+
+def _month_days(as_of: dt.date) -> tuple[dt.date, dt.date]:
+    """The first and the last day of that month."""
+    return _month(as_of), cf.month_end(_month(as_of))
+
+
+def _src(spark: SparkSession, folder: str) -> Sources:
+    return sales_store.sources_with_sales(spark, folder)
 
 
 def _published(df: DataFrame, folder: str, label: str) -> DataFrame:
     """Replace the published table ``label`` of this export with ``df`` and read it back."""
-    from shelfwise.plans import storage
-
     path = storage.output_folder(df.sparkSession, folder, label)
     storage.overwrite_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -44,9 +58,7 @@ def _published(df: DataFrame, folder: str, label: str) -> DataFrame:
 
 def conform_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """One current, typed row per invoice with a cleaned customer code."""
-    from shelfwise.sources.conform import current_invoices
-
-    cur = current_invoices(_src(spark, folder).invoices, with_points=True)
+    cur = cf.current_invoices(read_sources(spark, folder).invoices, with_points=True)
     return cur.select(
         "invoice_id",
         "invoice_code",
@@ -66,546 +78,440 @@ def conform_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 def prorated_line_net(spark: SparkSession, folder: str) -> DataFrame:
     """Sale lines with the invoice discount spread over them."""
-    s = _src(spark, folder)
+    s = read_sources(spark, folder)
     return facts.prorated_line_net(s.invoice_lines, s.invoices)
 
 
 def seller_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Seller code and employee of each sale line's free-text label."""
-    s = _src(spark, folder)
+    s = read_sources(spark, folder)
     return facts.seller_attribution(s.invoice_lines, s.employees)
 
 
 def valued_return_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Completed return lines valued as negative sales, all days."""
-    s = _src(spark, folder)
+    s = read_sources(spark, folder)
     return facts.valued_return_lines(s.return_docs, s.return_lines, s.invoices, s.invoice_lines)
 
 
 def category_rule_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Top-category label per product by the default ordered rules."""
-    return facts.category_rule_labels(_src(spark, folder).products)
+    return facts.category_rule_labels(read_sources(spark, folder).products)
 
 
 def seller_status_on_sale_day(spark: SparkSession, folder: str) -> DataFrame:
     """Employee name, title and status per seller and sale day."""
-    s = _src(spark, folder)
+    s = read_sources(spark, folder)
     return facts.seller_status_on_sale_day(s.invoice_lines, s.invoices, s.employees)
 
 
-def daily_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+def daily_product_sales(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Product fact for the last seven sale days of the export."""
-    return facts.daily_product_sales(_src(spark, folder), dt.date(2026, 11, 24), dt.date(2026, 11, 30))
+    return facts.daily_product_sales(_src(spark, folder), as_of - dt.timedelta(days=7), _yesterday(as_of))
 
 
 def return_reversals(spark: SparkSession, folder: str) -> DataFrame:
     """Per completed return, the counts and value the store fact subtracts."""
-    s = _src(spark, folder)
+    s = read_sources(spark, folder)
     return facts.return_reversals(s.return_docs, s.return_lines, s.invoices, s.invoice_lines)
 
 
-def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+def daily_store_sales(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Store fact for the last 32 sale days of the export."""
-    return facts.daily_store_sales(_src(spark, folder), dt.date(2026, 10, 30), dt.date(2026, 11, 30))
+    return facts.daily_store_sales(_src(spark, folder), as_of - dt.timedelta(days=32), _yesterday(as_of))
 
 
-def missing_fact_dates(spark: SparkSession, folder: str) -> DataFrame:
+def missing_fact_dates(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Sale days with no product fact row (against an empty fact)."""
-    s = _src(spark, folder)
-    return facts.missing_fact_dates(s.invoice_lines, s.invoices, AS_OF)
+    s = read_sources(spark, folder)
+    return facts.missing_fact_dates(s.invoice_lines, s.invoices, as_of)
 
 
-def intraday_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+def intraday_store_sales(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Store fact for the export's last sale day, intraday return rule."""
-    return facts.intraday_store_sales(_src(spark, folder), Y)
+    return facts.intraday_store_sales(_src(spark, folder), _yesterday(as_of))
 
 
-def live_month_sales(spark: SparkSession, folder: str) -> DataFrame:
+def live_month_sales(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Month-to-date store sales per seller including the last sale day."""
-    return facts.live_month_sales(_src(spark, folder), Y)
-
-
-HISTORY_END = Y
+    return facts.live_month_sales(_src(spark, folder), _yesterday(as_of))
 
 
-def _history_core(src):
+def _history_core(src: Sources, as_of: dt.date) -> DataFrame:
     """Product fact grain and measures over all sale days of the export."""
-    return facts.product_sales_core(src, HISTORY_START, HISTORY_END)
-
-
-def _history_fact(src):
-    """Enriched product fact (with cost and profit) over all sale days."""
-    return facts.daily_product_sales(src, HISTORY_START, HISTORY_END)
+    return facts.product_sales_core(src, HISTORY_START, _yesterday(as_of))
 
 
 # ------------------------------------------------------------ assortment
 
 
-def _perf(src):
-    from shelfwise.operators import assortment as a
-
-    return a.sku_year_performance(_history_core(src), src.products, src.stock_daily, src.stores, AS_OF)
+def _perf(src: Sources, as_of: dt.date) -> DataFrame:
+    return assortment.sku_year_performance(_history_core(src, as_of), src.products, src.stock_daily, src.stores, as_of)
 
 
-def sku_year_performance(spark: SparkSession, folder: str) -> DataFrame:
+def sku_year_performance(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """This and last year's quantity and revenue per merchandise SKU."""
-    return _perf(_src(spark, folder))
+    return _perf(_src(spark, folder), as_of)
 
 
-def assortment_scores(spark: SparkSession, folder: str) -> DataFrame:
+def assortment_scores(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Weighted profit, revenue and quantity score per merchandise SKU."""
-    from shelfwise.operators import assortment as a
-
-    return a.assortment_scores(_perf(_src(spark, folder)))
-
+    return assortment.assortment_scores(_perf(_src(spark, folder), as_of))
 
-def _classes(src):
-    from shelfwise.operators import assortment as a
 
-    return a.range_classes(a.assortment_scores(_perf(src)), src.products)
+def _classes(src: Sources, as_of: dt.date) -> DataFrame:
+    return assortment.range_classes(assortment.assortment_scores(_perf(src, as_of)), src.products)
 
 
-def range_classes(spark: SparkSession, folder: str) -> DataFrame:
+def range_classes(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """CORE / RANGE / OUT per merchandise SKU."""
-    return _classes(_src(spark, folder))
+    return _classes(_src(spark, folder), as_of)
 
 
-def margin_quadrants(spark: SparkSession, folder: str) -> DataFrame:
+def margin_quadrants(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Revenue-margin quadrant per merchandise SKU."""
-    from shelfwise.operators import assortment as a
-
     src = _src(spark, folder)
-    perf = _perf(src)
-    return a.margin_quadrants(perf, a.assortment_scores(perf))
-
+    perf = storage.staged(_perf(src, as_of), "sku-year-performance")  # used several times below
+    return assortment.margin_quadrants(perf, assortment.assortment_scores(perf))
 
-def _item_master(src):
-    from shelfwise.operators import assortment as a
 
-    return a.enriched_item_master(src.products, _classes(src))
+def _item_master(src: Sources, as_of: dt.date) -> DataFrame:
+    return assortment.enriched_item_master(src.products, _classes(src, as_of))
 
 
-def enriched_item_master(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_item_master(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Item master with range class and creation date."""
-    return _item_master(_src(spark, folder))
+    return _item_master(_src(spark, folder), as_of)
 
 
 # ------------------------------------------------------------- inventory
 
 
-def _position(src):
-    from shelfwise.operators import inventory as inv
-
-    fact = facts.product_sales_core(src, AS_OF - dt.timedelta(days=91), Y)
-    return inv.stock_sales_position(fact, src.stock_daily, src.products, src.stores, AS_OF)
+def _position(src: Sources, as_of: dt.date) -> DataFrame:
+    fact = facts.product_sales_core(src, as_of - dt.timedelta(days=91), _yesterday(as_of))
+    return inventory.stock_sales_position(fact, src.stock_daily, src.products, src.stores, as_of)
 
 
-def stock_sales_position(spark: SparkSession, folder: str) -> DataFrame:
+def stock_sales_position(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Today's stock rows with 91-day sales, valued at DC cost."""
-    return _position(_src(spark, folder))
+    return _position(_src(spark, folder), as_of)
 
 
-def inventory_trend(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_trend(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Closing stock units and value over the last 91 snapshot days."""
-    from shelfwise.operators import inventory as inv
-
-    s = _src(spark, folder)
-    return inv.inventory_trend(s.stock_daily, s.products, AS_OF)
+    s = read_sources(spark, folder)
+    return inventory.inventory_trend(s.stock_daily, s.products, as_of)
 
 
-def stockout_days(spark: SparkSession, folder: str) -> DataFrame:
+def stockout_days(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Zero-stock closing days per store and SKU since the first receipt."""
-    from shelfwise.operators import inventory as inv
+    s = read_sources(spark, folder)
+    return inventory.stockout_days(s.stock_daily, s.stock_moves, s.stores, as_of)
 
-    s = _src(spark, folder)
-    return inv.stockout_days(s.stock_daily, s.stock_moves, s.stores, AS_OF)
 
-
-def lot_register(spark: SparkSession, folder: str) -> DataFrame:
+def lot_register(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The DC's non-empty lots with parsed dates and FEFO rank."""
-    from shelfwise.operators import inventory as inv
-
-    s = _src(spark, folder)
-    return inv.lot_register(s.lots, s.stores, AS_OF)
+    s = read_sources(spark, folder)
+    return inventory.lot_register(s.lots, s.stores, as_of)
 
 
-def expiry_warnings(spark: SparkSession, folder: str) -> DataFrame:
+def expiry_warnings(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Lots expiring within 30 days or already expired."""
-    from shelfwise.operators import inventory as inv
+    return inventory.expiry_warnings(read_sources(spark, folder).lots, as_of)
 
-    return inv.expiry_warnings(_src(spark, folder).lots, AS_OF)
 
-
-def buyer_margin_kpi(spark: SparkSession, folder: str) -> DataFrame:
+def buyer_margin_kpi(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly margin per buyer and merchandise SKU."""
-    from shelfwise.operators import inventory as inv
-
     s = _src(spark, folder)
-    fact = facts.daily_product_sales(s, MONTH, cf_month_end(MONTH))
-    return inv.buyer_margin_kpi(fact, s.products, MONTH)
+    fact = facts.daily_product_sales(s, *_month_days(as_of))
+    return inventory.buyer_margin_kpi(fact, s.products, _month(as_of))
 
 
-def availability_kpi(spark: SparkSession, folder: str) -> DataFrame:
+def availability_kpi(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Dense day x SKU availability grid for the month."""
-    from shelfwise.operators import inventory as inv
-
     s = _src(spark, folder)
-    fact = facts.product_sales_core(s, MONTH, cf_month_end(MONTH))
-    return inv.availability_kpi(fact, s.stock_daily, s.products, s.stores, MONTH)
-
-
-def cf_month_end(month):
-    from shelfwise.sources.conform import month_end
-
-    return month_end(month)
+    fact = facts.product_sales_core(s, *_month_days(as_of))
+    return inventory.availability_kpi(fact, s.stock_daily, s.products, s.stores, _month(as_of))
 
 
 # --------------------------------------------------------- replenishment
 
 
-def _velocity(src):
-    from shelfwise.operators import inventory as inv
-    from shelfwise.operators import replenishment as rp
-
-    outs = inv.stockout_days(src.stock_daily, src.stock_moves, src.stores, AS_OF)
-    return rp.demand_velocity(_position(src), src.products, src.stock_moves, outs, src.stores, AS_OF)
+def _velocity(src: Sources, as_of: dt.date) -> DataFrame:
+    outs = inventory.stockout_days(src.stock_daily, src.stock_moves, src.stores, as_of)
+    return replenishment.demand_velocity(_position(src, as_of), src.products, src.stock_moves, outs, src.stores, as_of)
 
 
-def demand_velocity(spark: SparkSession, folder: str) -> DataFrame:
+def demand_velocity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Daily sales velocity per store and SKU over 90 selling days."""
-    return _velocity(_src(spark, folder))
+    return _velocity(_src(spark, folder), as_of)
 
 
-def display_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
+def display_stock_levels(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Display units per store and SKU from velocity and display days."""
-    from shelfwise.operators import replenishment as rp
-
     src = _src(spark, folder)
-    return rp.display_stock_levels(_velocity(src), _item_master(src), AS_OF)
+    return replenishment.display_stock_levels(_velocity(src, as_of), _item_master(src, as_of), as_of)
 
 
 # --------------------------------------------------------------- targets
 
 
-def _phased(src):
-    from shelfwise.operators import targets as tg
-
-    cal = tg.trading_calendar(src.spark, src.targets.select("month"))
-    return tg.phased_store_targets(src.targets, cal)
+def _phased(src: Sources) -> DataFrame:
+    cal = targets.trading_calendar(src.spark, src.targets.select("month"))
+    return targets.phased_store_targets(src.targets, cal)
 
 
 def phased_store_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Day and week targets per store for every target month."""
-    return _phased(_src(spark, folder))
-
+    return _phased(read_sources(spark, folder))
 
-def _month_store_fact(src):
-    return facts.daily_store_sales(src, MONTH, cf_month_end(MONTH))
 
+def _month_store_fact(src: Sources, as_of: dt.date) -> DataFrame:
+    return facts.daily_store_sales(src, *_month_days(as_of))
 
-def _carried(src, fact=None):
-    from shelfwise.operators import targets as tg
 
-    return tg.carried_forward_targets(_phased(src), _month_store_fact(src) if fact is None else fact, MONTH)
+def _carried(src: Sources, as_of: dt.date, fact: DataFrame | None = None) -> DataFrame:
+    return targets.carried_forward_targets(_phased(src), _month_store_fact(src, as_of) if fact is None else fact, _month(as_of))
 
 
-def carried_forward_targets(spark: SparkSession, folder: str) -> DataFrame:
+def carried_forward_targets(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The month's day targets with in-week shortfalls carried forward."""
-    return _carried(_src(spark, folder)).drop("manager_code")
+    return _carried(_src(spark, folder), as_of).drop("manager_code")
 
 
-def _staff_targets(src, fact=None):
-    from shelfwise.operators import targets as tg
+def _staff_targets(src: Sources, as_of: dt.date, fact: DataFrame | None = None) -> DataFrame:
+    return targets.staff_day_targets(_carried(src, as_of, fact), src.employees, src.stores, _month(as_of))
 
-    return tg.staff_day_targets(_carried(src, fact), src.employees, src.stores, MONTH)
 
-
-def staff_day_targets(spark: SparkSession, folder: str) -> DataFrame:
+def staff_day_targets(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Store-day targets split among the advisors employed that day."""
-    return _staff_targets(_src(spark, folder))
+    return _staff_targets(_src(spark, folder), as_of)
 
 
-def staff_target_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+def staff_target_vs_actual(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Daily target versus actual per store and seller in four legs."""
-    from shelfwise.operators import targets as tg
-
     src = _src(spark, folder)
-    fact = _month_store_fact(src)
-    return tg.staff_target_vs_actual(_staff_targets(src, fact), fact, src.employees, src.targets, MONTH)
+    fact = _month_store_fact(src, as_of)
+    return targets.staff_target_vs_actual(_staff_targets(src, as_of, fact), fact, src.employees, src.targets, _month(as_of))
 
 
-def store_mtd_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def store_mtd_comparison(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Month-to-date store totals beside the same span of last month."""
-    from shelfwise.operators import targets as tg
-
     src = _src(spark, folder)
-    (c0, c1), (p0, _) = tg.mtd_periods(AS_OF)
-    fact = facts.daily_store_sales(src, p0, c1)
-    return tg.store_mtd_comparison(fact, src.targets, AS_OF)
+    (_, last), (first, _) = targets.mtd_periods(as_of)
+    fact = facts.daily_store_sales(src, first, last)
+    return targets.store_mtd_comparison(fact, src.targets, as_of)
 
 
 # ------------------------------------------------------------- customers
 
 
-def clean_members(spark: SparkSession, folder: str) -> DataFrame:
+def clean_members(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The cleaned member master for the run date, published in full and read back."""
-    from shelfwise.operators import customers as cu
-
-    s = _src(spark, folder)
-    return _published(cu.clean_members(s.members, s.stores, AS_OF), folder, "clean-members")
+    s = read_sources(spark, folder)
+    return _published(customers.clean_members(s.members, s.stores, as_of), folder, "clean-members")
 
 
-def customer_types_by_store(spark: SparkSession, folder: str) -> DataFrame:
+def customer_types_by_store(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Walk-in, new and returning shoppers per day and store for the month."""
-    from shelfwise.operators import customers as cu
-
-    s = _src(spark, folder)
-    return cu.customer_types_by_store(s.invoices, s.members, s.targets, s.stores, MONTH)
+    s = read_sources(spark, folder)
+    return customers.customer_types_by_store(s.invoices, s.members, s.targets, s.stores, _month(as_of))
 
 
-def customer_types_by_region(spark: SparkSession, folder: str) -> DataFrame:
+def customer_types_by_region(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Walk-in, new and returning shoppers per day and region for the month."""
-    from shelfwise.operators import customers as cu
+    s = read_sources(spark, folder)
+    return customers.customer_types_by_region(s.invoices, s.members, s.stores, _month(as_of))
 
-    s = _src(spark, folder)
-    return cu.customer_types_by_region(s.invoices, s.members, s.stores, MONTH)
 
-
-def lapsed_customer_tiers(spark: SparkSession, folder: str) -> DataFrame:
+def lapsed_customer_tiers(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Members who bought last month but not since, tiered for win-back calls."""
-    from shelfwise.operators import customers as cu
-
-    s = _src(spark, folder)
-    return cu.lapsed_customer_tiers(s.invoices, s.members, AS_OF)
+    s = read_sources(spark, folder)
+    return customers.lapsed_customer_tiers(s.invoices, s.members, as_of)
 
 
 def approx_store_day_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per store and day over all history."""
-    from shelfwise.operators import customers as cu
-
-    return cu.approx_store_day_customers(_src(spark, folder).invoices)
+    return customers.approx_store_day_customers(read_sources(spark, folder).invoices)
 
 
 # ------------------------------------------------------------- marketing
 
 
-def _net_sales(s):
-    from shelfwise.operators import marketing as mk
-
-    return mk.customer_product_net_sales(
-        s.invoice_lines, s.invoices, s.return_docs, s.return_lines, s.products, s.stock_daily, AS_OF
+def _net_sales(s: Sources, as_of: dt.date) -> DataFrame:
+    month = _month_days(as_of)
+    return marketing.customer_product_net_sales(
+        facts.sold_lines(s, *month), facts.returned_lines(s, *month), s.products, s.stock_daily, as_of
     )
 
 
-def customer_product_net_sales(spark: SparkSession, folder: str) -> DataFrame:
+def customer_product_net_sales(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Customer x stocked SKU sold, returned and net for Y's month."""
-    return _net_sales(_src(spark, folder))
+    return _net_sales(_src(spark, folder), as_of)
 
 
-def marketing_sku_report(spark: SparkSession, folder: str) -> DataFrame:
+def marketing_sku_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Customer x SKU rows that moved, with DC stock and cost."""
-    from shelfwise.operators import marketing as mk
-
     s = _src(spark, folder)
-    return mk.marketing_sku_report(_net_sales(s), s.stock_daily, s.stores, AS_OF)
+    return marketing.marketing_sku_report(_net_sales(s, as_of), s.stock_daily, s.stores, as_of)
 
 
-def promotion_calendar_sales(spark: SparkSession, folder: str) -> DataFrame:
+def promotion_calendar_sales(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Day x SKU grid with promotion flags and monthly unpromoted baselines."""
-    from shelfwise.operators import marketing as mk
-    from shelfwise.sources.conform import add_months
-
     s = _src(spark, folder)
-    fact = facts.product_sales_core(s, add_months(MONTH, -2), cf_month_end(MONTH))
-    return mk.promotion_calendar_sales(fact, s.products, mk.default_promotions(spark), MONTH)
-
+    fact = facts.product_sales_core(s, cf.add_months(_month(as_of), -2), cf.month_end(_month(as_of)))
+    return marketing.promotion_calendar_sales(fact, s.products, marketing.default_promotions(spark), _month(as_of))
 
-def _actuals(s):
-    from shelfwise.operators import marketing as mk
 
-    store_fact = facts.daily_store_sales(s, MONTH, cf_month_end(MONTH))
-    return mk.marketing_actuals(s.invoice_lines, s.invoices, s.return_docs, s.return_lines, s.products, store_fact, MONTH)
+def _actuals(s: Sources, as_of: dt.date) -> DataFrame:
+    month = _month_days(as_of)
+    lines, store_fact = facts.sold_lines(s, *month), facts.daily_store_sales(s, *month)
+    return marketing.marketing_actuals(lines, s.invoices, s.return_docs, s.products, store_fact, _month(as_of))
 
 
-def marketing_actuals(spark: SparkSession, folder: str) -> DataFrame:
+def marketing_actuals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Daily marketing actuals for the month as a long table."""
-    return _actuals(_src(spark, folder))
+    return _actuals(_src(spark, folder), as_of)
 
 
 # --------------------------------------------------------------- reports
 
 
-def _month_fact(s, months_back: int = 0, enriched: bool = False):
-    from shelfwise.sources.conform import add_months
-
-    start = add_months(MONTH, -months_back)
+def _month_fact(s: Sources, as_of: dt.date, months_back: int = 0, enriched: bool = False) -> DataFrame:
+    start = cf.add_months(_month(as_of), -months_back)
     build = facts.daily_product_sales if enriched else facts.product_sales_core
-    return build(s, start, cf_month_end(MONTH))
+    return build(s, start, cf.month_end(_month(as_of)))
 
 
-def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+def category_sales(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Merchandise sales per SKU and store: daily this month, monthly the two before."""
-    from shelfwise.operators import reports as rp
-
     s = _src(spark, folder)
-    return rp.category_sales(_month_fact(s, 2), s.products, MONTH)
+    return reports.category_sales(_month_fact(s, as_of, 2), s.products, _month(as_of))
 
 
-def category_mtd_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def category_mtd_comparison(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Month-to-date merchandise sales per SKU and store beside last month."""
-    from shelfwise.operators import reports as rp
-
     s = _src(spark, folder)
-    return rp.category_mtd_comparison(_month_fact(s, 1), s.products, AS_OF)
+    return reports.category_mtd_comparison(_month_fact(s, as_of, 1), s.products, as_of)
 
 
-def category_only_baskets(spark: SparkSession, folder: str) -> DataFrame:
+def category_only_baskets(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Sale lines of baskets made only of diapers and milk."""
-    from shelfwise.operators import reports as rp
-
     s = _src(spark, folder)
-    return rp.category_only_baskets(s.invoice_lines, s.invoices, s.products, s.targets, MONTH)
+    return reports.category_only_baskets(facts.sold_lines(s, *_month_days(as_of)), s.invoices, s.products, s.targets, _month(as_of))
 
 
-def staff_productivity(spark: SparkSession, folder: str) -> DataFrame:
+def staff_productivity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly seller totals over the last three full months."""
-    from shelfwise.operators import reports as rp
-    from shelfwise.sources.conform import add_months
-
     s = _src(spark, folder)
-    fact = facts.daily_store_sales(s, add_months(AS_OF.replace(day=1), -3), AS_OF - dt.timedelta(days=1))
-    return rp.staff_productivity(fact, s.stores, s.employees, AS_OF)
-
-
-def _commission(s):
-    from shelfwise.operators import reports as rp
+    fact = facts.daily_store_sales(s, cf.add_months(as_of.replace(day=1), -3), _yesterday(as_of))
+    return reports.staff_productivity(fact, s.stores, s.employees, as_of)
 
-    return rp.category_commission(_month_fact(s, 1, enriched=True), s.products, rp.default_rates(s.spark), AS_OF)
 
+def _commission(s: Sources, as_of: dt.date) -> DataFrame:
+    return reports.category_commission(_month_fact(s, as_of, 1, enriched=True), s.products, reports.default_rates(s.spark), as_of)
 
-def _bonus(s):
-    from shelfwise.operators import reports as rp
 
-    return rp.campaign_bonus(_month_fact(s, 1, enriched=True), rp.default_campaigns(s.spark), AS_OF)
+def _bonus(s: Sources, as_of: dt.date) -> DataFrame:
+    return reports.campaign_bonus(_month_fact(s, as_of, 1, enriched=True), reports.default_campaigns(s.spark), as_of)
 
 
-def category_commission(spark: SparkSession, folder: str) -> DataFrame:
+def category_commission(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Category commission per day, seller, store and top category."""
-    return _commission(_src(spark, folder))
+    return _commission(_src(spark, folder), as_of)
 
 
-def campaign_bonus(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_bonus(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per-unit campaign bonus per day, seller, store and SKU."""
-    return _bonus(_src(spark, folder))
+    return _bonus(_src(spark, folder), as_of)
 
 
-def _feed(s):
-    from shelfwise.operators import reports as rp
-    from shelfwise.sources.conform import add_months
+def _feed(s: Sources, as_of: dt.date) -> DataFrame:
+    store_fact = facts.daily_store_sales(s, cf.add_months(_month(as_of), -1), cf.month_end(_month(as_of)))
+    return reports.seller_daily_feed(store_fact, _commission(s, as_of), _bonus(s, as_of), as_of)
 
-    store_fact = facts.daily_store_sales(s, add_months(MONTH, -1), cf_month_end(MONTH))
-    return rp.seller_daily_feed(store_fact, _commission(s), _bonus(s), AS_OF)
 
-
-def seller_daily_feed(spark: SparkSession, folder: str) -> DataFrame:
+def seller_daily_feed(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per day and seller: sales totals, commission, bonus and payout; published in full and read back."""
-    return _published(_feed(_src(spark, folder)), folder, "seller-daily-feed")
+    return _published(_feed(_src(spark, folder), as_of), folder, "seller-daily-feed")
 
 
-def basket_line_detail(spark: SparkSession, folder: str) -> DataFrame:
+def basket_line_detail(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Sale lines of fully known baskets with prices, DC cost and store-day counts."""
-    from shelfwise.operators import reports as rp
-
     s = _src(spark, folder)
-    return rp.basket_line_detail(s.invoice_lines, s.invoices, s.products, s.stock_daily, s.stores, MONTH)
+    lines = facts.sold_lines(s, *_month_days(as_of))
+    return reports.basket_line_detail(lines, s.invoices, s.products, s.stock_daily, s.stores, _month(as_of))
 
 
-def sku_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+def sku_customer_reach(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Distinct buyers and gross revenue per SKU for the month."""
-    from shelfwise.operators import reports as rp
-
     s = _src(spark, folder)
-    return rp.sku_customer_reach(s.invoice_lines, s.invoices, MONTH, cf_month_end(MONTH))
+    return reports.sku_customer_reach(facts.sold_lines(s, *_month_days(as_of)))
 
 
-def approx_sku_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_sku_customer_reach(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Estimated distinct buyers per SKU over all history."""
-    from shelfwise.operators import reports as rp
-
     s = _src(spark, folder)
-    return rp.approx_sku_customer_reach(s.invoice_lines, s.invoices, HISTORY_START, HISTORY_END)
-
+    return reports.approx_sku_customer_reach(facts.sold_lines(s, HISTORY_START, _yesterday(as_of)))
 
-def _stock_vs_sales(s):
-    from shelfwise.operators import reports as rp
 
-    fact = facts.product_sales_core(s, AS_OF - dt.timedelta(days=31), Y)
-    reach = rp.sku_customer_reach(s.invoice_lines, s.invoices, Y, Y)
-    return rp.sku_stock_vs_sales(fact, s.products, s.stock_daily, s.stores, reach, AS_OF)
+def _stock_vs_sales(s: Sources, as_of: dt.date) -> DataFrame:
+    fact = facts.product_sales_core(s, as_of - dt.timedelta(days=31), _yesterday(as_of))
+    reach = reports.sku_customer_reach(facts.sold_lines(s, _yesterday(as_of), _yesterday(as_of)))
+    return reports.sku_stock_vs_sales(fact, s.products, s.stock_daily, s.stores, reach, as_of)
 
 
-def sku_stock_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
+def sku_stock_vs_sales(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per SKU: today's stock beside the last 31 days of sales."""
-    return _stock_vs_sales(_src(spark, folder))
-
+    return _stock_vs_sales(_src(spark, folder), as_of)
 
-def _profit_history(s, start=None, end=None):
-    from shelfwise.operators import reports as rp
 
-    a, b = rp.profit_history_range(AS_OF)
-    a, b = start or a, end or b
+def _profit_history(s: Sources, a: dt.date, b: dt.date) -> DataFrame:
     fact = facts.daily_product_sales(s, a, b)
-    return rp.product_profit_history(fact, s.invoice_lines, s.invoices, s.return_docs, s.return_lines, a, b)
+    return reports.product_profit_history(
+        fact, facts.sold_lines(s, a, b, include_cancelled=True), s.return_docs, s.return_lines, a, b
+    )
 
 
-def product_profit_history(spark: SparkSession, folder: str) -> DataFrame:
+def product_profit_history(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Six months of day x SKU x store quantity, revenue, profit and buyers, kept by day.
 
-    Each run restates the last 31 days, and earlier ones from the first that the table lacks.
+    Each run restates the last 31 days, and earlier ones from the first that no run has finished.  Documents
+    that arrive later for earlier days are not taken in.
     """
-    from shelfwise.operators import reports as rp
-    from shelfwise.plans import storage
-
     s = _src(spark, folder)
     path = storage.output_folder(spark, folder, "product-profit-history")
-    first, last = rp.profit_history_range(AS_OF)
-    lacking = set(storage.day_range(first, last)) - storage.days_in_table(spark, path)
+    first, last = reports.profit_history_range(as_of)
+    lacking = set(storage.day_range(first, last)) - refresh.finished_days(spark, f"{path}_days")
     start = max(first, min([last - dt.timedelta(days=30), *lacking]))
     rows = _profit_history(s, start, last)
     storage.restate_days(rows, path, storage.day_range(start, last))
+    refresh.record_days(spark, f"{path}_days", sorted(lacking))
     table = storage.read_partitioned(spark, path).select(*rows.columns)
     return table.where(F.col("sale_date").between(F.lit(first), F.lit(last)))
 
 
-def store_profit_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def store_profit_ranking(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The month's product fact rows with their store's revenue and profit ranks."""
-    from shelfwise.operators import reports as rp
-
     s = _src(spark, folder)
-    return rp.store_profit_ranking(_month_fact(s, 0, enriched=True), s.products, MONTH)
+    return reports.store_profit_ranking(_month_fact(s, as_of, 0, enriched=True), s.products, _month(as_of))
 
 
 # ----------------------------------------------------------------- audits
 
 
-def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def source_freshness(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Latest day per source against the day the run expects; appended to the audit history."""
-    from shelfwise.operators import audit
-    from shelfwise.plans import storage
-
-    rows = storage.cut_lineage(audit.source_freshness(_src(spark, folder), AS_OF))
+    rows = storage.cut_lineage(audit.source_freshness(read_sources(spark, folder), as_of))
     storage.append_table(
-        rows.withColumn("checked_for", F.lit(AS_OF)), f"{storage.work_root(spark).rstrip('/')}/audit/source_freshness"
+        rows.withColumn("checked_for", F.lit(as_of)), f"{storage.work_root(spark).rstrip('/')}/audit/source_freshness"
     )
     return rows
 
 
 def sales_document_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of bad raw sales, return and stock rows, written with cleaned copies of the tables."""
-    from shelfwise.operators import audit
-    from shelfwise.plans import storage
-
-    src = _src(spark, folder)
+    src = read_sources(spark, folder)
     out = storage.new_run_folder(spark, "validation")
     storage.overwrite_table(audit.document_problems(src), f"{out}/quarantine")
     clean = audit.clean_documents(src)
@@ -619,9 +525,6 @@ def sales_document_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The store fact maintained from the four document streams, read back after the stream drains."""
-    from shelfwise.plans import storage
-    from shelfwise.streaming import day_facts
-
     path = storage.output_folder(spark, folder, "store-fact-stream")
     with storage.resumable_run(spark, folder, path) as run:
         return day_facts.stream_store_sales(spark, folder, f"{path}/{run}")
@@ -629,9 +532,6 @@ def stream_store_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The product fact maintained from the four document streams, read back after the stream drains."""
-    from shelfwise.plans import storage
-    from shelfwise.streaming import day_facts
-
     path = storage.output_folder(spark, folder, "product-fact-stream")
     with storage.resumable_run(spark, folder, path) as run:
         return day_facts.stream_product_sales(spark, folder, f"{path}/{run}")
@@ -639,81 +539,66 @@ def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The product fact for all history, built in resumable day batches, read back."""
-    from shelfwise.plans import refresh, storage
-
     path = storage.output_folder(spark, folder, "product-history")
     with storage.resumable_run(spark, folder, path) as run:
-        refresh.backfill_product_fact(_src(spark, folder), path, HISTORY_START, HISTORY_END, run=run)
+        refresh.backfill_product_fact(read_sources(spark, folder), path, HISTORY_START, HISTORY_END, run=run)
     return refresh.read_product_fact(spark, path)
 
 
 # ---------------------------------------------------------------- refresh
 
 
-def product_sales_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def product_sales_fact_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Daily product fact refresh into a new table: last seven days plus missing days, read back."""
-    from shelfwise.plans import refresh, storage
-
     path = f"{storage.new_run_folder(spark, 'product-fact')}/fact"
-    days = refresh.refresh_product_fact(_src(spark, folder), path, AS_OF)
+    days = refresh.refresh_product_fact(_src(spark, folder), path, as_of)
     return refresh.read_days(spark, path, refresh.PRODUCT_REFRESH_COLUMNS, days)
 
 
-def store_sales_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def store_sales_fact_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Daily store fact refresh into a new table: the last 32 days, read back."""
-    from shelfwise.plans import refresh, storage
-
     path = f"{storage.new_run_folder(spark, 'store-fact')}/fact"
-    days = refresh.refresh_store_fact(_src(spark, folder), path, AS_OF)
+    days = refresh.refresh_store_fact(_src(spark, folder), path, as_of)
     return refresh.read_days(spark, path, refresh.STORE_FACT_COLUMNS, days)
 
 
-def customer_master_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def customer_master_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Publish the clean member table in full for the run date, read back."""
-    from shelfwise.operators import customers as cu
-    from shelfwise.plans import storage
-
-    s = _src(spark, folder)
+    s = read_sources(spark, folder)
     path = storage.output_folder(spark, folder, "members")
-    storage.overwrite_table(cu.clean_members(s.members, s.stores, AS_OF), path)
+    storage.overwrite_table(customers.clean_members(s.members, s.stores, as_of), path)
     return spark.read.parquet(path).select(
         "customer_code", "name", "phone", "age_months", "city", "district", "full_address", "store_id"
     )
 
 
-def assortment_review_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def assortment_review_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Write stock position, the range review, stock-out days and the item master; return the item master.
 
     The yearly SKU performance feeds four outputs, so it is computed once and
     its lineage cut in the checkpoint folder before the writes.
     """
-    from shelfwise.operators import assortment as a
-    from shelfwise.operators import inventory as inv
-    from shelfwise.plans import storage
-
     s = _src(spark, folder)
     out = storage.output_folder(spark, folder, "assortment-review")
-    perf = storage.cut_lineage(_perf(s))
-    scores = a.assortment_scores(perf)
-    classes = storage.cut_lineage(a.range_classes(scores, s.products))
-    quadrants = a.margin_quadrants(perf, scores)
-    storage.overwrite_table(_position(s), f"{out}/stock_sales_position")
-    storage.overwrite_table(a.range_review(perf, scores, classes, quadrants), f"{out}/range_review")
-    storage.overwrite_table(inv.stockout_days(s.stock_daily, s.stock_moves, s.stores, AS_OF), f"{out}/stockout_days")
-    storage.overwrite_table(a.enriched_item_master(s.products, classes), f"{out}/item_master")
+    perf = storage.cut_lineage(_perf(s, as_of))
+    scores = assortment.assortment_scores(perf)
+    classes = storage.cut_lineage(assortment.range_classes(scores, s.products))
+    quadrants = assortment.margin_quadrants(perf, scores)
+    storage.overwrite_table(_position(s, as_of), f"{out}/stock_sales_position")
+    storage.overwrite_table(assortment.range_review(perf, scores, classes, quadrants), f"{out}/range_review")
+    storage.overwrite_table(inventory.stockout_days(s.stock_daily, s.stock_moves, s.stores, as_of), f"{out}/stockout_days")
+    storage.overwrite_table(assortment.enriched_item_master(s.products, classes), f"{out}/item_master")
     return spark.read.parquet(f"{out}/item_master").select(
         "sku", "item_type", "display_days", "created_date", "range_class"
     )
 
 
-def intraday_target_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def intraday_target_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Replace today's rows of the intraday table and publish month-to-date totals per seller."""
-    from shelfwise.plans import storage
-
     s = _src(spark, folder)
     out = storage.output_folder(spark, folder, "intraday")
-    today = facts.intraday_store_sales(s, Y)
-    storage.restate_days(today, f"{out}/intraday_store_sales", [Y], "sale_date")
-    live = facts.live_month_sales(s, Y)
+    today = facts.intraday_store_sales(s, _yesterday(as_of))
+    storage.restate_days(today, f"{out}/intraday_store_sales", [_yesterday(as_of)], "sale_date")
+    live = facts.live_month_sales(s, _yesterday(as_of))
     storage.overwrite_table(live.select("month", "store_id", "seller_code", "invoices", "net"), f"{out}/live_month")
     return spark.read.parquet(f"{out}/live_month")

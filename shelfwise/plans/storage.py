@@ -27,6 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Rows of a day that go into one file.
+FILE_ROWS = 1_000_000
+
+
 def _checkpoint_setting(spark: SparkSession) -> str | None:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -58,17 +62,42 @@ def output_folder(spark: SparkSession, folder: str, label: str) -> str:
     return f"{work_root(spark).rstrip('/')}/published/{export}/{label}"
 
 
-def source_state(spark: SparkSession, folder: str) -> str:
-    """A digest of the names, sizes and times of all files in ``folder``."""
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    listed = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+def _hadoop(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it knows it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def source_state(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of all files in ``paths``."""
     files = []
-    while listed.hasNext():
-        file = listed.next()
-        files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    for path in paths:
+        system, root = _hadoop(spark, path)
+        listed = system.listFiles(root, True)
+        while listed.hasNext():
+            file = listed.next()
+            files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Replace the small text file at ``path``."""
+    system, file = _hadoop(spark, path)
+    out = system.create(file, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    system, file = _hadoop(spark, path)
+    if not system.exists(file):
+        return None
+    stream = system.open(file)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return text
+
+
 @contextmanager
 def resumable_run(spark: SparkSession, folder: str, path: str) -> Iterator[str]:
     """The name of the run that builds ``path`` from the export in ``folder``.
@@ -99,6 +128,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    Later steps then start from the written files: they survive the loss of any
+    executor, and the steps before are not computed again.
+    """
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
     """Replace the whole table at ``path`` with ``df``."""
     w = df.write.mode("overwrite")
@@ -147,22 +187,29 @@ def restate_days(
     the same table.  Rows are computed once, and a large day is split over
     several tasks.
     """
-    spark = df.sparkSession
     wanted = set(days)
-    if not wanted:
-        return
-    before = days_in_table(spark, path, column) & wanted
-    # Computed once, for both the write and the list of days below.
-    df = cut_lineage(df)
+    if wanted:
+        # Computed once, for both the write and the list of its days.
+        replace_days(cut_lineage(df), path, wanted, column)
+
+
+def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], column: str = "sale_date") -> None:
+    """``restate_days`` for rows that are cheap to read twice, such as those of a written table."""
+    spark = df.sparkSession
+    rows = {r[column]: r["count"] for r in df.groupBy(column).count().collect()}  # one row per calendar day
+    # Days are spread over all tasks, and large ones over several.
+    pieces = -(-max(rows.values(), default=1) // FILE_ROWS)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-sum(rows.values()) // FILE_ROWS))
+    piece = F.pmod(F.xxhash64(*df.columns), F.lit(pieces))
+    emptied = (days_in_table(spark, path, column) & set(days)) - set(rows)
     (
-        df.hint("rebalance", column)
+        df.repartition(tasks, column, piece)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
     )
-    written = {r[0] for r in df.select(column).distinct().collect()}  # one row per calendar day
-    for day in sorted(before - written):
+    for day in sorted(emptied):
         df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={day}")
 
 
@@ -170,6 +217,18 @@ def day_range(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
+@contextmanager
+def listing_on_driver(spark: SparkSession, folders: int = 10_000) -> Iterator[None]:
+    """List the folders of a table without a Spark job, which takes longer for a few thousand days."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(folders))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_partitioned(spark: SparkSession, path: str, column: str = "sale_date") -> DataFrame:
     """Read a day-partitioned table with its date column typed as a date."""
     df = spark.read.option("basePath", path).parquet(path)

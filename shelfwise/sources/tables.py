@@ -8,13 +8,25 @@ in a test.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.sources.schemas import RAW_SCHEMAS
 
 
+@dataclass(frozen=True)
+class StoredSales:
+    """Valued sale and return lines and the two sales facts, stored by day.
+
+    A reader that filters days opens only the files of those days.
+    """
+
+    ledger: DataFrame
+    product_sales: DataFrame
+    store_sales: DataFrame
+
+
 @dataclass(frozen=True)
 class Sources:
     stores: DataFrame
@@ -29,10 +41,12 @@ class Sources:
     stock_daily: DataFrame
     lots: DataFrame
     stock_moves: DataFrame
+    #: Where given, the sales facts come from here and not from the documents.
+    stored: StoredSales | None = None
 
     def with_tables(self, **tables: DataFrame) -> "Sources":
-        """A copy with some tables replaced (e.g. a filtered or streamed batch)."""
-        return replace(self, **tables)
+        """A copy with some tables replaced (e.g. a filtered or streamed batch), without stored sales."""
+        return replace(self, stored=None, **tables)
 
     @property
     def spark(self) -> SparkSession:
@@ -50,7 +64,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, folder: str) -> Sources:
     """All raw tables of an export folder (``<folder>/<table>.parquet``)."""
-    return Sources(**{f.name: read_table(spark, folder, f.name) for f in fields(Sources)})
+    return Sources(**{name: read_table(spark, folder, name) for name in RAW_SCHEMAS})
 
 
 def empty_like(spark: SparkSession, name: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import shutil
 import tempfile
 
 import pytest
 
 from shelfwise.plans import catalog, refresh, storage
-from shelfwise.sources.tables import read_sources
+from shelfwise.sources.schemas import RAW_SCHEMAS
+from shelfwise.sources.tables import read_sources, read_table
 
 
 def _rows(df):
@@ -30,12 +30,11 @@ def test_finished_backfill_sees_changed_documents(spark, small_dir, monkeypatch)
     monkeypatch.setattr(catalog, "HISTORY_START", dt.date(2026, 11, 1))
     monkeypatch.setattr(catalog, "HISTORY_END", dt.date(2026, 11, 7))
     export = tempfile.mkdtemp(prefix="shelfwise-export-") + "/export"
-    shutil.copytree(small_dir, export)
+    for name in RAW_SCHEMAS:
+        read_table(spark, small_dir, name).write.parquet(f"{export}/{name}.parquet")
     assert catalog.fact_history_backfill(spark, export).count() > 0
-    lines = spark.read.parquet(f"{small_dir}/invoice_lines.parquet")
-    returns = spark.read.parquet(f"{small_dir}/return_lines.parquet")
-    for name, rows in (("invoice_lines", lines), ("return_lines", returns)):
-        rows.limit(0).toPandas().to_parquet(f"{export}/{name}.parquet")
+    for name in ("invoice_lines", "return_lines"):
+        read_table(spark, small_dir, name).limit(0).write.mode("overwrite").parquet(f"{export}/{name}.parquet")
     assert catalog.fact_history_backfill(spark, export).count() == 0
 
 

@@ -38,9 +38,9 @@ def _sales(spark, folder):
 
 def test_only_days_with_something_to_count_have_a_row(spark, small_dir):
     s = _sales(spark, small_dir)
-    none = [s.return_docs.limit(0), s.return_lines.limit(0)]
+    lines = facts.sold_lines(s, dt.date(2026, 11, 1), dt.date(2026, 11, 30))
     fact = spark.createDataFrame([], "sale_date date, net decimal(18,2), invoices long, customers long")
-    got = mk.marketing_actuals(s.invoice_lines, s.invoices, *none, s.products, fact, dt.date(2026, 11, 1)).collect()
+    got = mk.marketing_actuals(lines, s.invoices, s.return_docs.limit(0), s.products, fact, dt.date(2026, 11, 1)).collect()
     day = dt.date(2026, 11, 3)
     assert sorted(map(tuple, got)) == [(day, "markdown", Decimal(10)), (day, "points", Decimal(30))]
 

@@ -18,7 +18,7 @@ REPORTS = sorted(
     for name, fn in inspect.getmembers(catalog, inspect.isfunction)
     if not name.startswith("_")
     and fn.__module__ == catalog.__name__
-    and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+    and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
 )
 
 # Reports with one row per key.
