@@ -269,12 +269,14 @@ def reversals_of_lines(lines: DataFrame, known_invoices_only: bool = False) -> D
 # --------------------------------------------------------------------------
 
 
-def _days(df: DataFrame, start: DateLike, end: DateLike, column: str = "sale_date") -> DataFrame:
-    return df.filter(F.col(column).between(F.lit(cf.as_date(start)), F.lit(cf.as_date(end))))
+def _days(df: DataFrame, start: DateLike | None, end: DateLike | None, column: str = "sale_date") -> DataFrame:
+    return df.filter(cf.days_between(F.col(column), start, end))
 
 
-def sold_lines(src: Sources, start: DateLike, end: DateLike, include_cancelled: bool = False) -> DataFrame:
-    """Sale lines of the days with their prorated net; with ``include_cancelled`` also those of cancelled invoices."""
+def sold_lines(
+    src: Sources, start: DateLike | None = None, end: DateLike | None = None, include_cancelled: bool = False
+) -> DataFrame:
+    """Sale lines of the days (all without a range) with their prorated net; with ``include_cancelled`` also those of cancelled invoices."""
     columns = [
         "line_id", "invoice_id", "store_id", "sale_date", "customer_code", F.col("customer_code").isNull().alias("is_anonymous"),
         "sku", "quantity", "price", "subtotal", "seller_code", "net",

@@ -185,6 +185,38 @@ def expiry_warnings(
     return out.filter(F.col("days_left") <= F.col("warn_days"))
 
 
+def expiry_loss_forecast(
+    fact: DataFrame, lots: DataFrame, stock_daily: DataFrame, stores: DataFrame, as_of: DateLike, lookback_days: int = 91
+) -> DataFrame:
+    """Units of each non-empty lot that will sell before it expires, and those that won't, with their cost.
+
+    A location sells a SKU at the rate of the last ``lookback_days`` (the DC at that of all locations) and
+    takes the lot that expires first.  Until a lot expires, ``reach`` units of the SKU sell; what earlier lots took of them is gone.
+    ``reach`` never falls from lot to lot, so the units used up to a lot are its running stock, less the most
+    by which that ever went beyond ``reach``: a running minimum, no loop.
+    """
+    d = cf.as_date(as_of)
+    sold = fact.filter(F.col("sale_date").between(F.lit(d - D(days=lookback_days)), F.lit(d - D(days=1))))
+    per_store = sold.groupBy("store_id", "sku").agg(F.sum("quantity").alias("store_demand"))
+    chain = sold.groupBy("sku").agg(F.sum("quantity").alias("chain_demand"))
+    dc = cf.locations(stores, cfg.DC).withColumn("is_dc", F.lit(True))
+    cost = cf.stock_snapshots(stock_daily, d, d).select("store_id", "sku", "cost")
+    l = lot_dates(lots.filter(F.col("snapshot_date") == F.lit(d))).filter("on_hand > 0 and expiry_date is not null")
+    l = l.join(dc, "store_id", "left").join(per_store, ["store_id", "sku"], "left").join(chain, "sku", "left")
+    l = l.join(cost, ["store_id", "sku"], "left").withColumn("days_left", F.datediff("expiry_date", F.lit(d)))
+    demand = F.coalesce(F.when(F.col("is_dc"), F.col("chain_demand")).otherwise(F.col("store_demand")), F.lit(0))
+    l = l.withColumn("demand", F.greatest(demand, F.lit(0)).cast(MONEY_TYPE))
+    reach = F.call_function("div", F.col("demand") * F.greatest("days_left", F.lit(0)), F.lit(lookback_days - 1))
+    order = Window.partitionBy("store_id", "sku").orderBy("expiry_date", F.col("receipt_date").asc_nulls_first(), "lot_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    l = l.withColumn("stock", F.sum("on_hand").over(upto)).withColumn("beyond", F.min(reach - F.col("stock")).over(upto))
+    l = l.withColumn("used", F.col("stock") + F.least(F.lit(0), "beyond"))
+    sells = F.col("used") - F.coalesce(F.lag("used").over(order), F.lit(0))
+    l = l.withColumn("sold", sells.cast(MONEY_TYPE)).withColumn("unsold", (F.col("on_hand") - F.col("sold")).cast(MONEY_TYPE))
+    loss = F.round(F.col("unsold") * F.col("cost"), 2).cast(MONEY_TYPE).alias("loss")
+    return l.select("lot_id", "store_id", "sku", "expiry_date", "days_left", "on_hand", "demand", "sold", "unsold", loss)
+
+
 def buyer_margin_kpi(fact: DataFrame, products: DataFrame, month: DateLike) -> DataFrame:
     """Monthly quantity, revenue and margin per buyer and merchandise SKU."""
     first, last = cf.month_start(month), cf.month_end(month)

@@ -17,8 +17,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import assortment, audit, customers, facts, inventory, marketing, replenishment, reports, targets
-from shelfwise.plans import refresh, sales_store, storage
+from shelfwise.operators import (
+    assortment,
+    audit,
+    baskets,
+    customers,
+    facts,
+    forecast,
+    households,
+    inventory,
+    ledger,
+    marketing,
+    replenishment,
+    reports,
+    stock_ledger,
+    takings,
+    targets,
+)
+from shelfwise.plans import publication, refresh, sales_store, storage
 from shelfwise.sources import conform as cf
 from shelfwise.sources.tables import Sources, read_sources
 from shelfwise.streaming import day_facts
@@ -234,6 +250,24 @@ def availability_kpi(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -
     return inventory.availability_kpi(fact, s.stock_daily, s.products, s.stores, _month(as_of))
 
 
+def expiry_loss_forecast(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Units of each lot that expire unsold at the current rate of sale, and their cost."""
+    s = _src(spark, folder)
+    fact = facts.product_sales_core(s, as_of - dt.timedelta(days=91), _yesterday(as_of))
+    return inventory.expiry_loss_forecast(fact, s.lots, s.stock_daily, s.stores, as_of)
+
+
+#: The first day with stock snapshots.
+STOCK_START = dt.date(2026, 8, 1)
+
+
+def stock_reconciliation(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Closing stocks against the day's movements per location and SKU, since the first snapshot."""
+    s, days = _src(spark, folder), (STOCK_START, _yesterday(as_of))
+    sold, returned = facts.sold_lines(s, *days), facts.returned_lines(s, *days)
+    return stock_ledger.stock_reconciliation(sold, returned, s.stock_daily, s.stock_moves, *days)
+
+
 # --------------------------------------------------------- replenishment
 
 
@@ -303,6 +337,12 @@ def store_mtd_comparison(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     return targets.store_mtd_comparison(fact, src.targets, as_of)
 
 
+def store_sales_forecast(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2026, 10, 31)) -> DataFrame:
+    """Expected net sales per store for the 30 days after ``cutoff``, beside the actual ones."""
+    fact = facts.daily_store_sales(_src(spark, folder), HISTORY_START, cutoff + dt.timedelta(days=30))
+    return forecast.store_sales_forecast(fact, cutoff)
+
+
 # ------------------------------------------------------------- customers
 
 
@@ -335,6 +375,17 @@ def approx_store_day_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.approx_store_day_customers(read_sources(spark, folder).invoices)
 
 
+def member_households(spark: SparkSession, folder: str) -> DataFrame:
+    """The household of each member by shared phone numbers, with its purchases."""
+    s = read_sources(spark, folder)
+    return households.member_households(s.members, s.invoices)
+
+
+def customer_retention(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How many of each month's first-time buyers buy again in every later month."""
+    return customers.customer_retention(read_sources(spark, folder).invoices, as_of)
+
+
 # ------------------------------------------------------------- marketing
 
 
@@ -497,9 +548,52 @@ def store_profit_ranking(spark: SparkSession, folder: str, as_of: dt.date = AS_O
     return reports.store_profit_ranking(_month_fact(s, as_of, 0, enriched=True), s.products, _month(as_of))
 
 
+def basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchandise SKUs that are bought together, with confidence and lift."""
+    s = _src(spark, folder)
+    return baskets.basket_affinity(facts.sold_lines(s), s.products)
+
+
+#: The reports that are published by run date, and the column that their control totals sum.
+PUBLISHED = {
+    "stock_sales_position": "net",
+    "sku_stock_vs_sales": "net_31",
+    "store_mtd_comparison": "net",
+    "category_mtd_comparison": "revenue",
+    "staff_productivity": "net",
+    "lapsed_customer_tiers": "avg_total",
+}
+
+
+def report_publication(
+    spark: SparkSession, folder: str, run_dates: tuple[dt.date, ...] = (dt.date(2026, 11, 16), AS_OF)
+) -> DataFrame:
+    """Publish the management reports for each run date; returns the rows and a control total of each."""
+    builders = {
+        "stock_sales_position": stock_sales_position,
+        "sku_stock_vs_sales": sku_stock_vs_sales,
+        "store_mtd_comparison": store_mtd_comparison,
+        "category_mtd_comparison": category_mtd_comparison,
+        "staff_productivity": staff_productivity,
+        "lapsed_customer_tiers": lapsed_customer_tiers,
+    }
+    root = storage.output_folder(spark, folder, "reports")
+    for day in run_dates:
+        found = {name: build(spark, folder, day) for name, build in builders.items()}
+        publication.publish(found, root, day)
+    return publication.publication_totals(found, PUBLISHED, root, run_dates)
+
+
 # ----------------------------------------------------------------- audits
 
 
+def takings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments against invoice totals per store and day; the invoices that don't balance are published."""
+    paid = takings.invoice_takings(read_sources(spark, folder).invoices)
+    _published(paid.filter("not balanced").drop("balanced"), folder, "unbalanced-invoices")
+    return takings.takings_reconciliation(paid)
+
+
 def source_freshness(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Latest day per source against the day the run expects; appended to the audit history."""
     rows = storage.cut_lineage(audit.source_freshness(read_sources(spark, folder), as_of))
@@ -548,6 +642,12 @@ def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- refresh
 
 
+def sales_ledger_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ledger of all sale and return lines, after the days with changed lines were written again."""
+    stored = _src(spark, folder).stored
+    return stored.ledger.filter(F.col("kind") != facts.CANCELLED).select(*ledger.LINE_COLUMNS)
+
+
 def product_sales_fact_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Daily product fact refresh into a new table: last seven days plus missing days, read back."""
     path = f"{storage.new_run_folder(spark, 'product-fact')}/fact"

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ from shelfwise.functions.columns import (
 DateLike = dt.date | str
 
 
-def _between(c: Column, start: DateLike | None, end: DateLike | None) -> Column:
+def days_between(c: Column, start: DateLike | None, end: DateLike | None) -> Column:
+    """Whether a date lies in the range; either end may be open."""
     cond = F.lit(True)
     if start is not None:
         cond = cond & (c >= lit_date(start))
@@ -78,7 +80,12 @@ def _payments_of(method: str) -> Column:
     return F.coalesce(total, F.lit(0).cast(MONEY_TYPE))
 
 
-def current_invoices(invoices: DataFrame, with_payments: bool = False, with_points: bool = False) -> DataFrame:
+def current_invoices(
+    invoices: DataFrame,
+    with_payments: bool = False,
+    with_points: bool = False,
+    extra: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """One row per invoice_id: the version with the latest ``updated_at``.
 
     Adds the cleaned customer code (trimmed, upper case, blank is NULL),
@@ -86,7 +93,8 @@ def current_invoices(invoices: DataFrame, with_payments: bool = False, with_poin
     and ``version_count`` (distinct ``updated_at`` values).  With
     ``with_points`` the ``points_paid`` amount is added, with
     ``with_payments`` both ``points_paid`` and ``voucher_paid``; without
-    either the payments column is not read at all.
+    either the payments column is not read at all.  ``extra`` names further
+    columns, as expressions over the raw row.
     Exact repeats and input order do not change the result.
     """
     row = [
@@ -99,10 +107,12 @@ def current_invoices(invoices: DataFrame, with_payments: bool = False, with_poin
         "updated_at",
     ]
     names = _names(with_payments, with_points)
-    extra = [_payments_of("points").alias("points_paid")] if names else []
+    added = [_payments_of("points").alias("points_paid")] if names else []
     if with_payments:
-        extra.append(_payments_of("voucher").alias("voucher_paid"))
-    slim = invoices.select("invoice_id", *row, *extra)
+        added.append(_payments_of("voucher").alias("voucher_paid"))
+    added += [column.alias(name) for name, column in (extra or {}).items()]
+    names = names + list(extra or {})
+    slim = invoices.select("invoice_id", *row, *added)
     carried = row + names
     latest = slim.groupBy("invoice_id").agg(
         F.max_by(F.struct(*carried), F.col("updated_at")).alias("cur"),
@@ -168,7 +178,7 @@ def invoice_lines_of(
     if not include_cancelled:
         cur = cur.filter(~F.col("cancelled"))
     if start is not None or end is not None:
-        cur = cur.filter(_between(F.col("sale_date"), start, end))
+        cur = cur.filter(days_between(F.col("sale_date"), start, end))
     heads = cur.select(
         "invoice_id",
         "invoice_code",
@@ -248,7 +258,7 @@ def stock_snapshots(
     """Stock rows, exact repeats once, sku normalised; optional snapshot-date range."""
     s = stock_daily
     if start is not None or end is not None:
-        s = s.filter(_between(F.col("snapshot_date"), start, end))
+        s = s.filter(days_between(F.col("snapshot_date"), start, end))
     return s.select(
         "snapshot_date", "store_id", norm_code("sku").alias("sku"), "on_hand", "cost"
     ).dropDuplicates(["snapshot_date", "store_id", "sku"])

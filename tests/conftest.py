@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Callable
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfwise.sources.schemas import RAW_SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +46,14 @@ def spark() -> SparkSession:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-test-"))
     yield session
     session.stop()
+
+
+@pytest.fixture()
+def raw(spark: SparkSession) -> Callable[..., DataFrame]:
+    """A raw table from the given rows; columns that a row leaves out are null."""
+
+    def build(name: str, *rows: dict) -> DataFrame:
+        schema = RAW_SCHEMAS[name]
+        return spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields) for row in rows], schema)
+
+    return build
