@@ -2,7 +2,7 @@
 
 Fingerprints that differ in at most ``radius`` bits agree in at least one of
 ``radius + 1`` blocks of bits.  Rows are dealt out by block value, sorted, and
-compared in tiles.  A tile stores its fingerprints vertically: one machine word
+those whose value is not theirs alone are compared in tiles.  A tile stores its fingerprints vertically: one machine word
 holds the same bit of 64 of them.  Distances of 64 fingerprints then grow
 together in carry-save counters, and a word is left as soon as all 64 are
 beyond the radius.
@@ -10,12 +10,12 @@ beyond the radius.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.staging import partitions, staged
@@ -68,19 +68,20 @@ def close_pairs(values: np.ndarray, radius: int) -> Iterator[Pairs]:
         yield i[right], j[right]
 
 
-def bit_blocks(radius: int) -> list[tuple[int, int]]:
-    """The first bit and the width of ``radius + 1`` blocks that hold all bits."""
+def bit_blocks(radius: int) -> list[Column]:
+    """The values of ``radius + 1`` blocks that hold all bits of ``print``."""
     ends = [BITS * b // (radius + 1) for b in range(radius + 2)]
-    return [(start, end - start) for start, end in pairwise(ends)]
+    return [F.shiftrightunsigned("print", start).bitwiseAND((1 << end - start) - 1) for start, end in pairwise(ends)]
 
 
-def meet_first(values: np.ndarray, block: np.ndarray, pairs: Pairs, radius: int) -> np.ndarray:
-    """Which pairs stand in the first block where they agree; each pair does so in one block alone."""
+def meet_first(values: np.ndarray, block: np.ndarray, pairs: Pairs) -> np.ndarray:
+    """Which pairs stand in the first block where they agree; each pair does so in one block alone.
+
+    ``values`` has a column for each block.
+    """
     i, j = pairs
-    differ = values[i] ^ values[j]
-    first = np.full(len(i), -1)
-    for b, (start, width) in reversed(list(enumerate(bit_blocks(radius)))):
-        first[differ >> np.uint64(start) & np.uint64((1 << width) - 1) == 0] = b
+    same = values[i] == values[j]
+    first = np.where(same.any(axis=1), same.argmax(axis=1), -1)
     return (block[i] == first) & (block[j] == first)
 
 
@@ -114,23 +115,18 @@ def _tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def compare_in_tiles(
-    prints: DataFrame, radius: int, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+    prints: DataFrame, blocks: Sequence[Column], compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
-    """Apply ``compare`` to tiles of ``prints`` (a column ``print`` (long) and others).
+    """Apply ``compare`` to tiles of ``prints``, with the columns ``block`` and ``value`` added.
 
-    Each two rows whose fingerprints differ in at most ``radius`` bits meet in at least one tile.
+    Each two rows that have the same value in one of the ``blocks`` meet in at least one tile.
     """
-    values = [
-        F.struct(
-            F.lit(b).alias("block"),
-            F.shiftrightunsigned("print", start).bitwiseAND((1 << width) - 1).alias("value"),
-        )
-        for b, (start, width) in enumerate(bit_blocks(radius))
-    ]
+    values = [F.struct(F.lit(b).alias("block"), value.cast("long").alias("value")) for b, value in enumerate(blocks)]
     dealt = prints.select("*", F.explode(F.array(*values)).alias("at")).select(*prints.columns, "at.block", "at.value")
     crowded = dealt.groupBy("block", "value").count().where(F.col("count") > SLICE)
     crowded = staged(crowded.select("block", "value", F.ceil(F.col("count") / SLICE).cast("int").alias("slices")), "crowded")
     own = F.pmod(F.xxhash64("print"), "slices").cast("int")
+    group = ["block", "value", "low", "high"]
     dealt = (
         dealt.join(crowded, ["block", "value"], "left")
         .withColumn("slices", F.coalesce("slices", F.lit(1)))
@@ -139,7 +135,10 @@ def compare_in_tiles(
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
         .drop("slices", "own", "other")
-        .repartition(partitions(prints), "block", "value", "low", "high")
-        .sortWithinPartitions("block", "value", "low", "high")
+        .repartition(partitions(prints), *group)
+        .withColumn("met", F.count("*").over(Window.partitionBy(*group)))
+        .where(F.col("met") > 1)
+        .drop("met")
+        .sortWithinPartitions(*group)
     )
     return dealt.mapInPandas(lambda batches: map(compare, _tiles(batches)), schema)

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.bit_slices import close_pairs, compare_in_tiles, joined
+from shelfwise.llm.bit_slices import bit_blocks, close_pairs, compare_in_tiles, joined
 from shelfwise.llm.components import components
 from shelfwise.llm.staging import staged
 
@@ -76,7 +76,7 @@ def near_duplicate_groups(
     )
     firsts = staged(prints.groupBy("print").agg(F.min("id").alias("first")), "fingerprints")
     links = compare_in_tiles(
-        firsts.where("first is not null"), max_distance, partial(_links, radius=max_distance), "a long, b long"
+        firsts.where("first is not null"), bit_blocks(max_distance), partial(_links, radius=max_distance), "a long, b long"
     )
     groups = components(links).withColumnRenamed("node", "first")
     groups = staged(
