@@ -74,13 +74,12 @@ def bit_blocks(radius: int) -> list[Column]:
     return [F.shiftrightunsigned("print", start).bitwiseAND((1 << end - start) - 1) for start, end in pairwise(ends)]
 
 
-def meet_first(values: np.ndarray, block: np.ndarray, pairs: Pairs) -> np.ndarray:
+def meet_first(same: np.ndarray, block: np.ndarray, pairs: Pairs) -> np.ndarray:
     """Which pairs stand in the first block where they agree; each pair does so in one block alone.
 
-    ``values`` has a column for each block.
+    ``same`` tells for each pair (row) and block (column) whether both have the same value there.
     """
     i, j = pairs
-    same = values[i] == values[j]
     first = np.where(same.any(axis=1), same.argmax(axis=1), -1)
     return (block[i] == first) & (block[j] == first)
 
@@ -120,9 +119,11 @@ def compare_in_tiles(
     """Apply ``compare`` to tiles of ``prints``, with the columns ``block`` and ``value`` added.
 
     Each two rows that have the same value in one of the ``blocks`` meet in at least one tile.
+    Null values meet none.
     """
     values = [F.struct(F.lit(b).alias("block"), value.cast("long").alias("value")) for b, value in enumerate(blocks)]
     dealt = prints.select("*", F.explode(F.array(*values)).alias("at")).select(*prints.columns, "at.block", "at.value")
+    dealt = dealt.where("value is not null")
     crowded = dealt.groupBy("block", "value").count().where(F.col("count") > SLICE)
     crowded = staged(crowded.select("block", "value", F.ceil(F.col("count") / SLICE).cast("int").alias("slices")), "crowded")
     own = F.pmod(F.xxhash64("print"), "slices").cast("int")
@@ -136,9 +137,9 @@ def compare_in_tiles(
         .withColumn("high", F.greatest("own", "other"))
         .drop("slices", "own", "other")
         .repartition(partitions(prints), *group)
-        .withColumn("met", F.count("*").over(Window.partitionBy(*group)))
-        .where(F.col("met") > 1)
-        .drop("met")
+        .withColumn("meeting", F.count("*").over(Window.partitionBy(*group)))
+        .where(F.col("meeting") > 1)
+        .drop("meeting")
         .sortWithinPartitions(*group)
     )
     return dealt.mapInPandas(lambda batches: map(compare, _tiles(batches)), schema)
