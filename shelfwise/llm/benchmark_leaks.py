@@ -2,10 +2,10 @@
 
 Texts become templates: a word with digits, a capitalised word and a unit after
 a number each turn into a placeholder of their type.  Windows of template words,
-and of the words themselves in lower case, are hashed and joined.  Windows that lie on one alignment of a document with an
-item are then taken together: the item counts as leaked if enough of its windows
-are there and its slots are filled consistently, so that one value of the
-question always stands for one value in the document.
+and of the words themselves in lower case, are hashed and joined.  Windows that lie on about the same alignment of a
+document with an item are then taken together, so a few added or missing words do no harm.  The item
+counts as leaked if enough of its windows are there word for word, or as templates whose slots are filled
+consistently, so that one value of the question always stands for one value in the document.
 """
 
 from __future__ import annotations
@@ -26,13 +26,16 @@ UNITS = (
 ).split()
 #: A window needs so many words that are no placeholders.
 MIN_PLAIN_WORDS = 4
+#: Windows belong together if words added or left out shift them by less than half of this.
+SHIFT = 16
 #: Benchmark windows up to this number (16 bytes each) are sent to every executor.
 MAX_BROADCAST_WINDOWS = 2_000_000
 
 
 def _plain(text: str) -> Column:
-    """The words of a text, without punctuation, between single spaces."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}\p{N}]+", " "))
+    """The words of a text, without punctuation, between single spaces; 1,200.5 is one word."""
+    whole = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[0-9])[.,](?=[0-9])", "")
+    return F.trim(F.regexp_replace(whole, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def _template(plain: Column) -> Column:
@@ -80,8 +83,9 @@ def leaked_items(
 ) -> DataFrame:
     """One row for each document and benchmark item that stands in it.
 
-    ``share`` is the part of the item's windows found on one alignment, at least
-    ``min_share``: of all windows, or of those whose template tells enough, whichever is more.
+    ``share`` is the part of the item's windows found about one alignment, at least
+    ``min_share``: of all windows, word for word or with consistent slots, or of those whose template
+    tells enough, whichever is most.
     An item with under ``window_words`` words is one window and must stand there word for word,
     in any letter case.  Null texts count as empty.  Rows with a null id match nothing.
     Repeated rows count once.
@@ -111,11 +115,15 @@ def leaked_items(
     passages = [_windows(texts, width, window_words) for width in (window_words, *short)]
     passages = reduce(DataFrame.unionByName, passages).select("doc", "hash", F.col("start").alias("at"), "said", "words")
     slots = F.filter(F.arrays_zip("words", "asked", "said"), lambda w: _is_slot(w["words"]))
+    offset = F.col("at") - F.col("start")
+    bands = F.explode(F.array(*(F.struct(F.lit(k).alias("half"), F.floor((offset + k * SHIFT // 2) / SHIFT).alias("band")) for k in (0, 1))))
     aligned = (
         passages.join(known, ["hash", "words"])
         .withColumn("slots", F.transform(slots, lambda w: F.struct(w["asked"].alias("asked"), w["said"].alias("said"))))
-        .groupBy("doc", "item", (F.col("at") - F.col("start")).alias("offset"))
+        .select("*", bands.alias("around"))
+        .groupBy("doc", "item", "around")
         .agg(
+            F.count_distinct(F.when(F.size("slots") == 0, F.col("start"))).alias("exact_windows"),
             F.count_distinct("start").alias("windows"),
             F.count_distinct(F.when(F.col("telling"), F.col("start"))).alias("telling_windows"),
             F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
@@ -126,10 +134,10 @@ def leaked_items(
         F.count_distinct("start").alias("total"),
         F.count_distinct(F.when(F.col("telling"), F.col("start"))).alias("telling_total"),
     )
-    share = F.greatest(F.col("windows") / F.col("total"), F.col("telling_windows") / F.nullif("telling_total", F.lit(0)))
+    filled = F.greatest(F.col("windows") / F.col("total"), F.col("telling_windows") / F.nullif("telling_total", F.lit(0)))
+    share = F.greatest(F.col("exact_windows") / F.col("total"), F.when(consistent, filled))
     return (
-        aligned.where(consistent)
-        .join(totals, "item")
+        aligned.join(totals, "item")
         .groupBy("doc", "item")
         .agg(F.max(share).alias("share"))
         .where(F.col("share") >= min_share)

@@ -30,7 +30,8 @@ ARMOURED = re.compile(
     rf"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|{ESCAPED.pattern})+)-----END \1-----"
 )
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
-SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
+#: Begins only where a run of token characters does, so each run is read once.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 
 INTEGER, BYTES, NAME, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 OPENSSH = b"openssh-key-v1\0"

@@ -27,12 +27,30 @@ def test_finds_copies_and_changed_parameters(docs, spark):
 
 
 def test_one_value_must_stand_for_one_value(docs, spark):
-    asked = "Add 7 litres to the tank and then take 7 litres out of the tank again before you close the lid"
+    """Every window of the question holds one of its values."""
+    asked = "Pour 7 litres into one tank and 7 litres into another and then take 7 litres out of both again"
     items = spark.createDataFrame([(1, asked)], "item_id long, text string")
-    rows = [(1, asked.replace("7", "9")), (2, asked.replace("7", "8", 1))]
+    rows = [(1, asked.replace("7", "9")), (2, asked.replace("7", "8", 1).replace("7", "3", 1))]
     assert [r["doc_id"] for r in leaked_items(docs(rows), items).collect()] == [1]
 
 
+def test_small_changes_do_not_hide_a_copy(docs, spark):
+    items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    repeated = (
+        "Add 7 litres to the tank and then take 7 litres out of the tank again before you close the lid, "
+        "wait until the water stands still and tell us how far below the upper edge it is"
+    )
+    changes = [
+        QUESTION.replace("many apples", "many red apples"),
+        QUESTION.replace("12", "1,200"),
+        QUESTION.replace("gives 5", "gives 2.5"),
+        QUESTION.replace("left ", ""),
+    ]
+    assert {r["doc_id"] for r in leaked_items(docs(list(enumerate(changes))), items).collect()} == {0, 1, 2, 3}
+    items = spark.createDataFrame([(1, repeated)], "item_id long, text string")
+    assert leaked_items(docs([(1, repeated.replace("take 7", "take 9"))]), items).count() == 1
+
+
 def test_exact_copies_in_any_case_and_of_any_length(docs, spark):
     asked = [QUESTION, "What is 7 times 8?", "Add 12 34 56 78 90 11 22 33 44 55", "Who wrote Faust?"]
     items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")

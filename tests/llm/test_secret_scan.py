@@ -1,3 +1,4 @@
+import time
 """All credentials here are made up for the tests."""
 
 import base64
@@ -58,3 +59,12 @@ def test_rows(docs):
         (0, []), (1, [("assign", 0, 16)]), (1, [("assign", 0, 16)]), (2, []),
     ]
     assert scan_secrets(docs(rows).limit(0)).count() == 0
+
+
+def test_time_grows_with_the_text():
+    """A made-up megabyte of token beginnings, and of other runs that might be secrets."""
+    start = time.perf_counter()
+    assert find_secrets("eyJ" * 350_000) == []
+    for text in ("-----BEGIN PRIVATE KEY-----" * 40_000, "token = " * 120_000, "AKIA" * 3 + "a" * 1_000_000):
+        find_secrets(text)
+    assert time.perf_counter() - start < 10
