@@ -88,6 +88,10 @@ DEFAULT_CAMPAIGNS: tuple[tuple[str, dt.date, dt.date, int], ...] = (
 DEFAULT_BASKET_CATEGORIES = ("Diapers", "Milk")
 
 
+# SKUs that are never ordered for stores by these rules.
+BLOCKED_SKUS = ("BAG00001",)
+
+
 @dataclass(frozen=True)
 class AssortmentWeights:
     """Weights of the profit, revenue and quantity shares in the SKU score."""

@@ -103,6 +103,20 @@ def test_warehouse_purchase_covers_demand_and_orders(spark, raw, moq, order):
     assert _values(got, "q", "order_qty") == [(7, order)]
 
 
+def test_policies_differ_in_days_velocity_and_rounding(spark, raw):
+    """90 sold in 90 days, 30 of them without stock by this policy, 45 by the second; 4 in stock and 2 on the way."""
+    schema = "store_id long, sku string, qty decimal(18,2), selling_days int, out_days int, in_transit decimal(18,2)"
+    current, second = (spark.createDataFrame([(1, "A", Dec(90), 90, out, Dec(2)), (1, "BAG00001", Dec(9), 90, 0, Dec(0))], schema) for out in (30, 45))
+    items = spark.createDataFrame([("A", "RANGE", 5)], "sku string, range_class string, display_days int")
+    stock = spark.createDataFrame([(1, "A", Dec(4))], "store_id long, sku string, on_hand decimal(18,2)")
+    routes = spark.createDataFrame([(1, "A", "DC")], "store_id long, sku string, route string")
+    products = raw("products", {"product_id": 1, "sku": "A", "moq_to": 8, "moq_po": 99})
+    got = replenishment.replenishment_policy_comparison(current, second, items, stock, routes, products)
+    assert _values(got, "policy", "velocity", "days", "display", "need", "order_qty") == [
+        ("current", 1.5, 9, 13, 7, 0), ("first", 1.0, 10, 10, 4, 8), ("second", 2.0, 7, 14, 8, 8),
+    ]
+
+
 def _performance(spark, rows):
     schema = "sku string, peer_group string, item_type string, profit_cy decimal(18,2), revenue_cy decimal(18,2), qty_cy decimal(18,2)"
     return spark.createDataFrame([(s, g, "HH", Dec(p), Dec(r), Dec(q)) for s, g, p, r, q in rows], schema)
