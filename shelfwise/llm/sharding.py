@@ -38,10 +38,11 @@ def _scattered(docs: DataFrame, seed: int, bucket_bytes: int) -> DataFrame:
         "row-hashes",
     )
     buckets = max(1, math.ceil((seen.select(F.sum("bytes")).first()[0] or 0) / bucket_bytes))
+    # One in MAX_COPIES rows at most.
     crowded = seen.where(F.col("copies") > MAX_COPIES).select(F.col("content").alias("crowded"))
     rows = docs.select(
         F.struct(*docs.columns).alias("row"), content.alias("content"), F.monotonically_increasing_id().alias("place")
-    ).join(crowded, F.col("content") == F.col("crowded"), "left")
+    ).join(F.broadcast(crowded), F.col("content") == F.col("crowded"), "left")
     salt = F.when(F.col("crowded").isNull(), F.lit(0)).otherwise(F.col("place"))
     return rows.select("row", F.pmod(F.xxhash64(F.lit(seed), "content", salt), F.lit(buckets)).alias("bucket"))
 
@@ -54,22 +55,23 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     are rows like any other; an empty table gives no rows.  Columns of maps are not supported.
 
     The same table, seed and number of shuffle partitions give the same order.  ``docs`` should be a
-    written table, so that a task that runs again reads its rows in the same order.
+    written table: it is read once to count the rows of each bucket and again to move them, in the same order.
     """
     docs = docs.drop("shard", "slot")
+    scattered = _scattered(docs, seed, bucket_bytes)
+    counts = staged(scattered.groupBy("bucket").count(), "bucket-sizes")
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row for each bucket
+    starts = counts.select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     buckets = (
-        _scattered(docs, seed, bucket_bytes)
-        .repartition(partitions(docs), "bucket")
+        scattered.repartition(partitions(docs), "bucket")
         .groupBy("bucket")
         .agg(F.sort_array(F.collect_list("row")).alias("rows"))
         .sortWithinPartitions("bucket")
         .select("bucket", F.shuffle("rows", seed).alias("rows"))
     )
-    shuffled = staged(buckets.select("bucket", F.posexplode("rows").alias("place", "row")), "shuffled-buckets")
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row for each bucket
-    starts = shuffled.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    shuffled = buckets.join(F.broadcast(starts), "bucket").select("start", F.posexplode("rows").alias("place", "row"))
     order = F.col("start") + F.col("place")
-    return shuffled.join(starts, "bucket").select(
+    return shuffled.select(
         "row.*", (order % shards).cast("int").alias("shard"), F.floor(order / shards).cast("long").alias("slot")
     )
 
@@ -77,4 +79,4 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 def write_shards(placed: DataFrame, path: str) -> None:
     """Write a folder ``shard=<n>`` for each shard; its files, by name, hold the rows in slot order."""
     ordered = placed.repartitionByRange(partitions(placed), "shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    ordered.write.option("compression", "zstd").partitionBy("shard").parquet(path)
