@@ -17,15 +17,16 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
     Each round every node takes the smallest label around it, then that label's own label, so the
     rounds grow with the logarithm of the longest chain.  Labels are written
-    to the shared folder in each round; only whether any changed comes back.
+    to the shared folder in each round; only whether any changed comes back.  The joins are merge joins:
+    a broadcast would bring the labels of all members to the driver in every round.
     """
     both = staged(links.union(links.select("b", "a")).where("a <> b").distinct(), "links")
     labels = staged(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("smallest")), "labels")
     while True:
-        around = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "smallest")
+        around = both.join(labels.withColumnRenamed("node", "b").hint("merge"), "b").select(F.col("a").alias("node"), "smallest")
         lower = staged(labels.union(around).groupBy("node").agg(F.min("smallest").alias("smallest")), "labels")
         onward = lower.select(F.col("node").alias("smallest"), F.col("smallest").alias("onward"))
-        after = staged(lower.join(onward, "smallest").select("node", F.col("onward").alias("smallest")), "labels")
+        after = staged(lower.join(onward.hint("merge"), "smallest").select("node", F.col("onward").alias("smallest")), "labels")
         if after.exceptAll(labels).isEmpty():
             return after
         labels = after
@@ -46,16 +47,16 @@ def member_households(members: DataFrame, invoices: DataFrame) -> DataFrame:
     """
     numbers = phone_numbers(members)
     firsts = numbers.groupBy("number").agg(F.min("customer_code").alias("first"), F.count("*").alias("sharing"))
-    shared = numbers.join(firsts.filter(F.col("sharing") > 1), "number")
+    shared = numbers.join(firsts.filter(F.col("sharing") > 1).hint("merge"), "number")
     groups = connected_groups(shared.select(F.col("customer_code").alias("a"), F.col("first").alias("b")))
-    homes = members.select("customer_code").join(groups, F.col("customer_code") == F.col("node"), "left")
+    homes = members.select("customer_code").join(groups.hint("merge"), F.col("customer_code") == F.col("node"), "left")
     homes = staged(homes.select("customer_code", F.coalesce("smallest", "customer_code").alias("household_id")), "households")
     bought = cf.current_invoices(invoices).filter("not cancelled and not is_anonymous")
     bought = bought.groupBy(F.col("customer_code").alias("buyer")).agg(F.count("*").alias("invoices"), F.sum("total").alias("total"))
     buyers = homes.select(clean_code("customer_code").alias("buyer"), "household_id").distinct()
-    spent = buyers.join(bought, "buyer").groupBy("household_id").agg(F.sum("invoices").alias("invoices"), F.sum("total").alias("total"))
+    spent = buyers.join(bought.hint("merge"), "buyer").groupBy("household_id").agg(F.sum("invoices").alias("invoices"), F.sum("total").alias("total"))
     sizes = homes.groupBy("household_id").agg(F.count("*").alias("household_size"))
-    return homes.join(sizes.join(spent, "household_id", "left"), "household_id").select(
+    return homes.join(sizes.join(spent.hint("merge"), "household_id", "left").hint("merge"), "household_id").select(
         "customer_code",
         "household_id",
         "household_size",

@@ -197,7 +197,9 @@ def test_a_chain_of_shared_numbers_is_one_household(raw):
     phones |= {f"N{i:02}": f"08000000{i:02}, 08000000{i + 1:02}" for i in range(40)}
     members = raw("members", *({"customer_code": c, "phone": p} for c, p in phones.items()))
     invoices = raw("invoices", _invoice(1, customer_code=" m3", total=Dec(7)), _invoice(2, customer_code="M1"), _invoice(3, customer_code="M1", status=2))
-    got = {r[0]: tuple(r)[1:] for r in households.member_households(members, invoices).collect()}
+    found = households.member_households(members, invoices)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()  # members would pass the driver
+    got = {r[0]: tuple(r)[1:] for r in found.collect()}
     assert got["M1"] == got["M2"] == got["M3"] == ("M1", 3, 2, 7)
     assert got["M4"] == ("M4", 1, 0, 0) and got["M5"][1] == 1
     assert {got[f"N{i:02}"][:2] for i in range(40)} == {("N00", 40)}
