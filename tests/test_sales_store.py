@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import facts
+from shelfwise.operators import facts, ledger
 from shelfwise.plans import catalog, sales_store, storage
 from shelfwise.sources.tables import Sources, read_sources
 
@@ -99,3 +99,18 @@ def test_reports_take_another_run_date(spark, small_dir):
     fact = catalog.daily_product_sales(spark, small_dir, dt.date(2026, 10, 15))
     days = {r["sale_date"] for r in fact.select("sale_date").distinct().collect()}
     assert days and min(days) >= dt.date(2026, 10, 8) and max(days) <= dt.date(2026, 10, 14)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_store_fact_shuffles_sales_and_returns_once(stored):
+    _, kept, _ = stored
+    assert _plan(facts.store_sales_of_ledger(kept.stored.ledger)).count("Exchange hashpartitioning") == 2
+
+
+def test_returned_invoices_are_found_once(spark, stored):
+    documents, _, _ = stored
+    sales = storage.staged(ledger.ledger_sales(documents), "sales")
+    assert _plan(ledger.ledger_returns(documents, sales)).count("/return_docs.parquet") == 1
