@@ -57,3 +57,14 @@ def test_only_stopped_runs_over_the_same_files_go_on(spark):
     run(stops=False)
     run(stops=False)
     assert seen[0] == seen[1] and len(set(seen)) == 3
+
+
+def test_backfill_reads_the_stored_sales(spark, small_dir, monkeypatch):
+    """Each batch then reads its own days, not all documents."""
+    seen, build = [], refresh.product_fact_rows
+    monkeypatch.setattr(catalog, "HISTORY_START", dt.date(2026, 11, 1))
+    monkeypatch.setattr(catalog, "HISTORY_END", dt.date(2026, 11, 7))
+    monkeypatch.setattr(refresh, "product_fact_rows", lambda *args: seen.append(build(*args)) or seen[-1])
+    catalog.fact_history_backfill(spark, small_dir)
+    files = " ".join(seen[0].inputFiles())
+    assert "product_sales" in files and "invoice" not in files
