@@ -43,3 +43,16 @@ def test_outputs_of_two_exports_stay_apart(spark):
     one = storage.output_folder(spark, "/data/one", "members")
     assert one == storage.output_folder(spark, "/data/one/", "members")
     assert one != storage.output_folder(spark, "/data/two", "members")
+
+
+def test_large_input_gets_more_shuffle_partitions(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    path = str(tmp_path / "some table")
+    spark.range(10_000).write.parquet(path)
+    with storage.partitions_for(spark.read.parquet(path)):
+        assert spark.conf.get(setting) == before
+    monkeypatch.setattr(storage, "PARTITION_BYTES", 1_000)
+    with storage.partitions_for(spark.read.parquet(path), spark.range(3)):
+        assert int(spark.conf.get(setting)) >= 40
+    assert spark.conf.get(setting) == before
