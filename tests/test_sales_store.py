@@ -114,3 +114,18 @@ def test_returned_invoices_are_found_once(spark, stored):
     documents, _, _ = stored
     sales = storage.staged(ledger.ledger_sales(documents), "sales")
     assert _plan(ledger.ledger_returns(documents, sales)).count("/return_docs.parquet") == 1
+
+
+def test_invoice_totals_are_summed_once(spark, odd_dir):
+    """Pricing a line uses its invoice's sum many times; it is one window function all the same."""
+    plan = ledger.ledger_sales(read_sources(spark, odd_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("windowspecdefinition") == 1
+
+
+def test_digest_is_the_sum_of_the_lines_hashes(spark):
+    lines = spark.range(1000).selectExpr("date'2026-11-01' + cast(id % 3 as int) as day", "id", "if(id % 7 = 0, null, id) as sku")
+    hashes = lines.select("day", F.xxhash64(*lines.columns).alias("h")).collect()
+    assert min(r.h for r in hashes) < 0 < max(r.h for r in hashes)
+    for row in sales_store._digests(lines).collect():
+        of_day = [r.h for r in hashes if r.day == row.day]
+        assert (row.lines, int(row.digest)) == (len(of_day), sum(of_day))
